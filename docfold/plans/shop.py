@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.functions.times import iso_text
-from docfold.operators import extract, nest
+from docfold.operators import audit, extract, nest
+from docfold.operators import replica as R
+from docfold.plans import sync
 from docfold.sources.tables import Workspace
 
 MARK = "2025-12-01 00:00:00"
@@ -195,3 +197,158 @@ def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and lines of every full-load document."""
     t = _ws(spark, folder).tables
     return nest.document_sizes(t.customers, t.orders, t.lines, t.products)
+
+
+# -- replica maintenance ----------------------------------------------------
+
+def _stored_output(replica: DataFrame) -> DataFrame:
+    return replica.select("_id", "name", "email", "deleted_at",
+                          R.stored_order_ids(F.col("orders")).alias("order_ids"),
+                          "_hash", "synced_at", "segment")
+
+
+def _incoming_nest_orders(t) -> DataFrame:
+    docs = nest.nest_orders(t.customers, t.orders, t.lines, t.products, MARK)
+    return sync.incoming_documents(docs, RUN_TS)
+
+
+def normalize_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored replica in the typed document shape."""
+    docs = R.normalize_replica(_ws(spark, folder).replica)
+    return docs.select(
+        "_id", "id", "name", "email", "created_at", "updated_at", "deleted_at",
+        nest.order_ids(F.col("orders")).alias("order_ids"),
+        R.normalized_lines(F.col("orders")).alias("lines"), "_hash", "synced_at", "segment")
+
+
+def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders with null arrays defaulted and null elements dropped."""
+    docs = R.clean_orders(_ws(spark, folder).replica)
+    return docs.select(
+        "_id", R.stored_order_ids(F.col("orders")).alias("order_ids"),
+        F.transform("orders", lambda o: F.when(o["products"].isNull(), F.lit(None).cast("int"))
+                    .otherwise(F.size(o["products"]))).alias("line_counts"),
+    )
+
+
+def flatten_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored replica as one row per document, order and line."""
+    return R.flatten_documents(R.normalize_replica(_ws(spark, folder).replica))
+
+
+def upsert_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Changed-customer documents upserted into the stored replica."""
+    ws = _ws(spark, folder)
+    incoming = R.to_stored(_incoming_nest_orders(ws.tables))
+    return _stored_output(R.upsert_documents(ws.replica, incoming))
+
+
+def tombstone_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored documents of customers deleted after the mark, stamped."""
+    ws = _ws(spark, folder)
+    out = R.tombstone_documents(ws.replica,
+                                extract.deleted_customers(ws.tables.customers, MARK), RUN_TS)
+    return out.select("_id", "deleted_at")
+
+
+def pull_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders deleted after the mark pulled from their owners' documents."""
+    ws = _ws(spark, folder)
+    out = R.pull_orders(ws.replica, extract.deleted_orders(ws.tables.orders, MARK))
+    return out.select("_id", R.stored_order_ids(F.col("orders")).alias("order_ids"))
+
+
+def quarantine_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts of the unique-email rule on the changed-customer documents."""
+    ws = _ws(spark, folder)
+    return R.quarantine_unique(ws.replica, _incoming_nest_orders(ws.tables)).select(
+        "_id", "email", "verdict")
+
+
+def write_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched, modified and inserted counts of a delta run's upserts."""
+    ws = _ws(spark, folder)
+    t = ws.tables
+    docs = sync.incoming_documents(
+        nest.merge_order_deltas(t.customers, t.orders, t.lines, t.products, MARK), RUN_TS)
+    return R.write_metrics(ws.replica, docs)
+
+
+def write_operations(spark: SparkSession, folder: str) -> DataFrame:
+    """The operations a delta run sends, as one feed."""
+    t = _ws(spark, folder).tables
+    docs = nest.merge_order_deltas(t.customers, t.orders, t.lines, t.products, MARK)
+    return R.write_operations(docs.select("id"), extract.deleted_customers(t.customers, MARK),
+                              extract.deleted_orders(t.orders, MARK))
+
+
+# -- audits -----------------------------------------------------------------
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rows per source table and documents of the replica."""
+    ws = _ws(spark, folder)
+    t = ws.tables
+    return audit.table_counts(t.customers, t.orders, t.lines, ws.replica)
+
+
+def _typed_snapshot(ws: Workspace) -> DataFrame:
+    t = ws.tables
+    return nest.snapshot_documents(t.customers, t.orders, t.lines, t.products, RUN_TS)
+
+
+def replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored replica compared with a fresh full load by content hash."""
+    ws = _ws(spark, folder)
+    return audit.replay_audit(R.normalize_replica(ws.replica), _typed_snapshot(ws))
+
+
+def replica_field_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of stored documents that differ from a fresh full load."""
+    ws = _ws(spark, folder)
+    return audit.replica_field_diff(R.normalize_replica(ws.replica), _typed_snapshot(ws))
+
+
+def replica_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Structural problems of the stored replica."""
+    ws = _ws(spark, folder)
+    return audit.replica_integrity(ws.replica, ws.tables.customers)
+
+
+def moved_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders filed under a customer that no longer owns them."""
+    ws = _ws(spark, folder)
+    return audit.moved_orders(ws.replica, ws.tables.orders)
+
+
+def replica_missing_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Live orders missing from their owner's stored document."""
+    ws = _ws(spark, folder)
+    return audit.replica_missing_orders(ws.replica, ws.tables.orders, MARK)
+
+
+# -- sync runs --------------------------------------------------------------
+
+def sync_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """One run with the original semantics over the stored replica."""
+    ws = _ws(spark, folder)
+    return _stored_output(sync.delta_run(ws.tables, ws.replica, MARK, RUN_TS).replica)
+
+
+def sync_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The default run: affected documents rebuilt whole."""
+    ws = _ws(spark, folder)
+    return _stored_output(sync.rebuild_run(ws.tables, ws.replica, MARK, RUN_TS).replica)
+
+
+def rerun_idempotency(spark: SparkSession, folder: str) -> DataFrame:
+    """A second rebuild with the same mark, compared with the first."""
+    ws = _ws(spark, folder)
+    return sync.rerun_comparison(ws.tables, ws.replica, MARK, RUN_TS)
+
+
+def replay_until_stable(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounds of the rebuild until nothing changes, and the final size."""
+    ws = _ws(spark, folder)
+    rounds, final = sync.replay_until_stable(ws.tables, ws.replica, MARK, RUN_TS)
+    return final.select(F.lit(rounds).cast("int").alias("rounds"),
+                        F.count(F.lit(1)).alias("documents"))
