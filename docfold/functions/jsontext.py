@@ -55,6 +55,13 @@ def json_string(col: str | Column) -> Column:
     )
 
 
+def json_plain(col: str | Column) -> Column:
+    """JSON text of a string known to need no escape (ISO time text), or
+    ``null``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(F.concat(F.lit('"'), c, F.lit('"')), F.lit("null"))
+
+
 def json_number(col: str | Column) -> Column:
     """JSON text of an integer value, or ``null``."""
     c = F.col(col) if isinstance(col, str) else col
@@ -101,29 +108,30 @@ def line_json(product_id: Column, name_json: Column, price: Column,
     ])
 
 
-def order_json(order_id: Column, status_json: Column, created_text: Column,
-               updated_text: Column, deleted_text: Column, products_json: Column) -> Column:
-    """JSON text of one order element; times are already ISO text."""
+def order_json(order_id: Column, status_json: Column, created_json: Column,
+               updated_json: Column, deleted_json: Column, products_json: Column) -> Column:
+    """JSON text of one order element from the JSON text of its parts."""
     return json_object([
         ("order_id", json_number(order_id)),
         ("status", status_json),
-        ("created_at", json_string(created_text)),
-        ("updated_at", json_string(updated_text)),
-        ("deleted_at", json_string(deleted_text)),
+        ("created_at", created_json),
+        ("updated_at", updated_json),
+        ("deleted_at", deleted_json),
         ("products", products_json),
     ])
 
 
-def document_json(id_: Column, name: Column, email: Column, created_text: Column,
-                  updated_text: Column, deleted_text: Column, orders_json: Column) -> Column:
-    """JSON text of a whole document, without its bookkeeping fields."""
+def document_json(id_: Column, name_json: Column, email_json: Column, created_json: Column,
+                  updated_json: Column, deleted_json: Column, orders_json: Column) -> Column:
+    """JSON text of a whole document from the JSON text of its parts,
+    without its bookkeeping fields."""
     return json_object([
         ("id", json_number(id_)),
-        ("name", json_string(name)),
-        ("email", json_string(email)),
-        ("created_at", json_string(created_text)),
-        ("updated_at", json_string(updated_text)),
-        ("deleted_at", json_string(deleted_text)),
+        ("name", name_json),
+        ("email", email_json),
+        ("created_at", created_json),
+        ("updated_at", updated_json),
+        ("deleted_at", deleted_json),
         ("orders", orders_json),
     ])
 
@@ -138,8 +146,9 @@ def orders_json_from_structs(orders: Column) -> Column:
     def one_order(o: Column) -> Column:
         products = json_array(F.transform(o["products"], one_line))
         products = F.when(o["products"].isNull(), F.lit("null")).otherwise(products)
-        return order_json(o["order_id"], json_string(o["status"]), o["created_at"],
-                          o["updated_at"], o["deleted_at"], products)
+        return order_json(o["order_id"], json_string(o["status"]),
+                          json_string(o["created_at"]), json_string(o["updated_at"]),
+                          json_string(o["deleted_at"]), products)
 
     return F.when(orders.isNull(), F.lit("null")).otherwise(
         json_array(F.transform(orders, one_order)))
@@ -147,7 +156,9 @@ def orders_json_from_structs(orders: Column) -> Column:
 
 def document_hash(id_: Column, name: Column, email: Column, created_text: Column,
                   updated_text: Column, deleted_text: Column, orders: Column) -> Column:
-    """Content hash of a typed document whose orders are structs."""
-    return F.md5(document_json(id_, name, email, created_text, updated_text,
-                               deleted_text, orders_json_from_structs(orders)))
+    """Content hash of a typed document whose orders are structs and whose
+    times are text (escaped like any other text)."""
+    return F.md5(document_json(id_, json_string(name), json_string(email),
+                               json_string(created_text), json_string(updated_text),
+                               json_string(deleted_text), orders_json_from_structs(orders)))
 

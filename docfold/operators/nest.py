@@ -26,6 +26,7 @@ from docfold.spec import TYPED_ORDER, TYPED_PRODUCT
 Mark = str | datetime
 
 LINE_FIELDS = ["product_id", "name", "price", "quantity", "price_at_time"]
+TIMES = ["created_at", "updated_at", "deleted_at"]
 
 
 def fold_order_lines(lines: DataFrame) -> DataFrame:
@@ -105,20 +106,26 @@ def nest_products(orders: DataFrame, folded: DataFrame, products: DataFrame,
 def order_elements(orders: DataFrame, folded: DataFrame, dim: DataFrame) -> DataFrame:
     """(customer_id, order_id, element, json) for each order: the order as a
     document element with times as text and products ``[]`` when none.
-    Orders without an owner are dropped here, before the shuffle by owner."""
+    Orders without an owner are dropped here, before the shuffle by owner.
+    Texts are staged as columns first, so each is computed once."""
     owned = orders.where(F.col("customer_id").isNotNull())
     relevant = folded.join(owned.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     per_order = products_per_order(relevant, dim)
     joined = owned.join(per_order, owned.id == per_order.order_id, "left")
-    products = F.coalesce(F.col("products"), F.array().cast(f"array<{TYPED_PRODUCT}>"))
-    ctext, utext, dtext = (iso_text(c) for c in ("created_at", "updated_at", "deleted_at"))
+    staged = joined.select(
+        "customer_id", "id", "status",
+        F.coalesce(F.col("products"), F.array().cast(f"array<{TYPED_PRODUCT}>"))
+        .alias("products"),
+        F.coalesce(F.col("products_json"), F.lit("[]")).alias("products_json"),
+        *[iso_text(c).alias(f"{c}_text") for c in TIMES],
+    ).select("*", J.json_string("status").alias("status_json"))
     element = F.struct(
-        F.col("id").alias("order_id"), F.col("status"), ctext.alias("created_at"),
-        utext.alias("updated_at"), dtext.alias("deleted_at"), products.alias("products"),
+        F.col("id").alias("order_id"), F.col("status"),
+        *[F.col(f"{c}_text").alias(c) for c in TIMES], F.col("products"),
     )
-    json = J.order_json(F.col("id"), J.json_string("status"), ctext, utext, dtext,
-                        F.coalesce(F.col("products_json"), F.lit("[]")))
-    return joined.select("customer_id", F.col("id").alias("order_id"),
+    json = J.order_json(F.col("id"), F.col("status_json"),
+                        *[J.json_plain(f"{c}_text") for c in TIMES], F.col("products_json"))
+    return staged.select("customer_id", F.col("id").alias("order_id"),
                          element.alias("element"), json.alias("json"))
 
 
@@ -131,14 +138,20 @@ def nest_documents(customers: DataFrame, elements: DataFrame) -> DataFrame:
     docs = customers.join(grouped, customers.id == grouped.customer_id, "left")
     items = F.coalesce(F.col("_items"), F.array().cast(
         f"array<struct<order_id:bigint,element:{TYPED_ORDER},json:string>>"))
-    docs = docs.withColumn("_items", items)
-    orders_json = J.json_array(F.transform("_items", lambda x: x["json"]))
+    staged = docs.select(
+        "id", "name", "email", *TIMES, items.alias("_items"),
+        *[iso_text(c).alias(f"_{c}_text") for c in TIMES],
+    ).select(
+        "*", J.json_string("name").alias("_name_json"),
+        J.json_string("email").alias("_email_json"),
+        J.json_array(F.transform("_items", lambda x: x["json"])).alias("_orders_json"),
+    )
     digest = F.md5(J.document_json(
-        F.col("id"), F.col("name"), F.col("email"), iso_text("created_at"),
-        iso_text("updated_at"), iso_text("deleted_at"), orders_json,
+        F.col("id"), F.col("_name_json"), F.col("_email_json"),
+        *[J.json_plain(f"_{c}_text") for c in TIMES], F.col("_orders_json"),
     ))
-    return docs.select(
-        "id", "name", "email", "created_at", "updated_at", "deleted_at",
+    return staged.select(
+        "id", "name", "email", *TIMES,
         F.transform("_items", lambda x: x["element"]).alias("orders"),
         digest.alias("_hash"),
     )

@@ -8,14 +8,24 @@ water mark ``MARK`` (the last committed run's start) and the run time
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.functions.times import iso_text
-from docfold.operators import audit, extract, nest
+from docfold import spec
+from docfold.operators import audit, checks, extract, feed, nest, runs
+from docfold.operators import requests as Q
 from docfold.operators import replica as R
-from docfold.plans import sync
-from docfold.sources.tables import Workspace
+from docfold.plans import loading, sync
+from docfold.plans import store as store_mod
+from docfold.plans.store import ReplicaStore
+from docfold.sources import documents as docio
+from docfold.sources import jdbc
+from docfold.streaming import feed as streams
+from docfold.session import materialize, work_folder
+from docfold.sources.tables import Workspace, feed_raw
 
 MARK = "2025-12-01 00:00:00"
 RUN_TS = "2026-01-01 00:00:00"
@@ -352,3 +362,223 @@ def replay_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     rounds, final = sync.replay_until_stable(ws.tables, ws.replica, MARK, RUN_TS)
     return final.select(F.lit(rounds).cast("int").alias("rounds"),
                         F.count(F.lit(1)).alias("documents"))
+
+
+# -- constraint checks ------------------------------------------------------
+
+def _source_sets(ws: Workspace) -> dict[str, DataFrame]:
+    t = ws.tables
+    return {"customers": t.customers, "customer_orders": t.orders,
+            "products": t.products, "order_products": t.lines}
+
+
+def check_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated primary, composite and unique keys."""
+    return checks.check_keys(_source_sets(_ws(spark, folder)))
+
+
+def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-null, length and numeric range violations."""
+    return checks.check_columns(_source_sets(_ws(spark, folder)))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows whose parent does not exist."""
+    t = _ws(spark, folder).tables
+    return checks.check_foreign_keys(t.customers, t.orders, t.products, t.lines)
+
+
+# -- write requests ---------------------------------------------------------
+
+def parse_dml_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write requests validated against the table schemas."""
+    return Q.parse_requests(_ws(spark, folder).requests).select(
+        "request_id", "table_name", "action", "valid")
+
+
+def insert_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """New order rows with the table defaults filled in."""
+    return Q.insert_with_defaults(_ws(spark, folder).requests, RUN_TS)
+
+
+def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """New keys for customer and order insert requests."""
+    ws = _ws(spark, folder)
+    t = ws.tables
+    return Q.assign_keys(Q.key_requests(ws.requests), t.customers, t.orders).select(
+        "request_id", "table_name", "id")
+
+
+def capture_price(spark: SparkSession, folder: str) -> DataFrame:
+    """New order lines with the product's current price captured."""
+    ws = _ws(spark, folder)
+    return Q.capture_price(ws.requests, ws.tables.products, RUN_TS)
+
+
+def update_and_touch(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders after the status updates, every matched row stamped."""
+    ws = _ws(spark, folder)
+    return Q.apply_updates(ws.tables.orders, ws.requests, spec.ORDERS, RUN_TS)
+
+
+def soft_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders after delete requests turned into tombstones."""
+    ws = _ws(spark, folder)
+    return Q.soft_delete(ws.tables.orders, ws.requests, spec.ORDERS, RUN_TS)
+
+
+def cascade_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows removed by purges of customers and products."""
+    ws = _ws(spark, folder)
+    t = ws.tables
+    return Q.cascade_purge(t.customers, t.orders, t.products, t.lines, ws.requests)
+
+
+def load_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts and new keys of insert requests; accepted rows published."""
+    ws = _ws(spark, folder)
+    return loading.load_inserts(ws.tables, ws.requests, RUN_TS, work_folder(spark, "load"))
+
+
+def apply_change_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """A batch of write requests applied to the four tables, in order."""
+    ws = _ws(spark, folder)
+    return loading.apply_changes(ws.tables, ws.requests, RUN_TS, work_folder(spark, "apply"))
+
+
+# -- run log and feed -------------------------------------------------------
+
+def last_committed_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """The mark the next run starts from."""
+    return runs.last_committed(_ws(spark, folder).runs)
+
+
+def mark_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that did not start from the previous committed run's start."""
+    return runs.mark_chain_audit(_ws(spark, folder).runs)
+
+
+def feed_affected_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer documents the change feed's messages make stale."""
+    ws = _ws(spark, folder)
+    t = ws.tables
+    return feed.feed_affected_customers(ws.feed, t.orders, t.lines, ws.replica)
+
+
+def changed_keys_per_hour_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct changed keys per table and hour."""
+    return feed.changed_keys_per_hour_approx(feed_raw(spark, folder))
+
+
+# -- persistence and connectors ---------------------------------------------
+
+def _store(spark: SparkSession, ws: Workspace, with_history: bool = True) -> ReplicaStore:
+    return ReplicaStore(spark, work_folder(spark, "replica"),
+                        base_runs=ws.runs if with_history else None,
+                        base_replica=ws.replica if with_history else None)
+
+
+def sync_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental run from the last committed mark; returns its run record."""
+    ws = _ws(spark, folder)
+    return store_mod.run_once(_store(spark, ws), ws.tables, RUN_TS, mode="rebuild")
+
+
+def sync_delta_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The original scheduled run end to end; returns its run record."""
+    ws = _ws(spark, folder)
+    return store_mod.run_once(_store(spark, ws), ws.tables, RUN_TS, mode="delta")
+
+
+def initial_replica_load(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of an empty replica; returns the documents written."""
+    ws = _ws(spark, folder)
+    store = _store(spark, ws, with_history=False)
+    store_mod.run_once(store, ws.tables, RUN_TS)
+    return store.current().select(
+        "_id", "id", "name", "email", "created_at", "updated_at", "deleted_at",
+        R.stored_order_ids(F.col("orders")).alias("order_ids"), "_hash", "synced_at")
+
+
+def write_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-load documents written to a new folder and read back."""
+    path = work_folder(spark, "documents")
+    docio.write_documents(snapshot(spark, folder), path)
+    back = docio.read_documents(spark, path)
+    return back.select(
+        "_id", "id", "name", "email", "created_at", "updated_at", "deleted_at",
+        nest.order_ids(F.col("orders")).alias("order_ids"), "_hash", "synced_at",
+        R.typed_hash(back).alias("check_hash"))
+
+
+def bulk_write_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A delta run's operations sent to a document store in bulk batches;
+    returns the outcome of every operation."""
+    t = _ws(spark, folder).tables
+    docs = sync.incoming_documents(
+        nest.merge_order_deltas(t.customers, t.orders, t.lines, t.products, MARK), RUN_TS)
+    ops = R.write_operations(docs.select("id"), extract.deleted_customers(t.customers, MARK),
+                             extract.deleted_orders(t.orders, MARK))
+    target = work_folder(spark, "store")
+    outcomes = docio.bulk_write(docio.operation_documents(ops, docs),
+                                lambda: docio.FolderClient(target))
+    path = work_folder(spark, "outcomes")
+    outcomes.write.parquet(path)
+    return spark.read.schema(docio.OUTCOME_SCHEMA).parquet(path)
+
+
+_CUSTOMER_SCHEMA = ("id BIGINT, name STRING, email STRING, created_at TIMESTAMP_NTZ, "
+                    "updated_at TIMESTAMP_NTZ, deleted_at TIMESTAMP_NTZ")
+
+
+def _load_customers_jdbc(spark: SparkSession, ws: Workspace) -> str:
+    url = jdbc.derby_memory_url(f"shop_{uuid.uuid4().hex}")
+    jdbc.append_rows(ws.tables.customers.select(*CUSTOMER_COLUMNS), url, "customers",
+                     batch_size=1000)
+    return url
+
+
+def scan_jdbc(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers loaded into an in-process database and read back over JDBC
+    with the change filter evaluated by the database."""
+    ws = _ws(spark, folder)
+    url = _load_customers_jdbc(spark, ws)
+    return materialize(jdbc.scan_changed(spark, url, "customers", _CUSTOMER_SCHEMA, MARK))
+
+
+def append_jdbc(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers appended to an in-process database in batches and read back."""
+    ws = _ws(spark, folder)
+    url = _load_customers_jdbc(spark, ws)
+    return materialize(jdbc.read_table(spark, url, "customers", _CUSTOMER_SCHEMA,
+                                       partition_column="id",
+                                       bounds=jdbc.id_bounds(spark, url, "customers")))
+
+
+# -- streams ----------------------------------------------------------------
+
+FEED_FILE = "change_feed.parquet"
+
+
+def feed_messages_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed read as a stream, each message kept once."""
+    root = work_folder(spark, "feed-dedupe")
+    return streams.dedupe_feed(spark, folder, f"{root}/out", f"{root}/checkpoint",
+                               file_filter=FEED_FILE)
+
+
+def feed_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts of distinct messages per table and operation."""
+    root = work_folder(spark, "feed-counts")
+    return streams.count_feed(spark, folder, f"{root}/out", f"{root}/checkpoint",
+                              file_filter=FEED_FILE)
+
+
+def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The replica kept current from the change feed read as a stream."""
+    ws = _ws(spark, folder)
+    store = _store(spark, ws)
+    root = work_folder(spark, "feed-sync")
+    out = streams.sync_feed(spark, folder, ws.tables, store, f"{root}/checkpoint",
+                            file_filter=FEED_FILE)
+    return _stored_output(out)
