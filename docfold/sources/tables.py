@@ -1,10 +1,10 @@
 """Loading the shop tables, the stored replica and the run bookkeeping.
 
-Source extracts may repeat rows, so every table is read as a set.  Where a
-key is known to identify copies (customers, orders, feed messages, write
-requests), the copies are dropped by that key: the shuffle then partitions
-the table by its key, which later joins on that key reuse.  Link rows have no
-such promise and are made distinct on all columns.
+Source extracts may repeat rows, so every table is read as a set: the rows
+are hash-partitioned by their key and made distinct on all columns.  Because
+the distinct groups by every column, Catalyst pushes a later change filter
+below it and into the Parquet scan, and the partitioning by key is reused by
+later joins and aggregates on that key without another shuffle.
 """
 
 from __future__ import annotations
@@ -73,17 +73,17 @@ class ShopTables:
 
 def customers_set(df: DataFrame) -> DataFrame:
     """Customers, one row per id (rows sharing an id are copies)."""
-    return _typed(df, spec.CUSTOMERS.columns).dropDuplicates(["id"])
+    return _typed(df, spec.CUSTOMERS.columns).repartition("id").distinct()
 
 
 def orders_set(df: DataFrame) -> DataFrame:
     """Orders, one row per id (rows sharing an id are copies)."""
-    return _typed(df, spec.ORDERS.columns).dropDuplicates(["id"])
+    return _typed(df, spec.ORDERS.columns).repartition("id").distinct()
 
 
 def products_set(df: DataFrame) -> DataFrame:
     """Products; the id is unique."""
-    return _typed(df, spec.PRODUCTS.columns).dropDuplicates(["id"])
+    return _typed(df, spec.PRODUCTS.columns).distinct()
 
 
 def lines_set(df: DataFrame) -> DataFrame:
