@@ -22,7 +22,6 @@ def test_dedupe_survives_restart(spark, data_dir, scratch):
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     first = streams.dedupe_feed(spark, f"{src}/part1", out, ck).count()
     assert first == len({r["seq"] for r in rows[:half]})
-    spark.createDataFrame(rows[half:], FEED_DDL).write.parquet(f"{src}/part1/more")
     # A restart from the same checkpoint: new files only, no message twice.
     spark.createDataFrame(rows[half:], FEED_DDL).coalesce(1).write.mode("append").parquet(
         f"{src}/part1")
