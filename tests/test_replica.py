@@ -13,6 +13,7 @@ def _order(order_id=None, id_=None, customer_id=None, products=None):
 
 
 PRODUCT = (7, "Widget", 10.005, 1, 9.5)
+# Stored documents made up for the tests, in both order shapes.
 REPLICA_ROWS = [
     (1, 1, "A", "a@x.test", None, None, None, [_order(10, products=[PRODUCT]), _order(11)],
      "h1", "s1", "gold"),
