@@ -47,4 +47,5 @@ def components(links: DataFrame) -> DataFrame:
                  .unionByName(hung.select("u", F.col("m").alias("v"))))
         edges = materialize(small.distinct())
         before, now = now, _mark(edges)
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())

@@ -135,6 +135,11 @@ def allot_radii(n: int, p: np.ndarray, blocks: list[list[int]],
     return table[distance - len(blocks) + 1]
 
 
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits signed fingerprints differ."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def absorb(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Positions linked into a forest that connects exactly the values that a
     chain of steps of at most ``distance`` bits connects."""
@@ -143,7 +148,7 @@ def absorb(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
         front, rest = [rest[0]], rest[1:]
         while front and len(rest):
             p = front.pop()
-            near = np.bitwise_count(values[rest] ^ values[p]) <= distance
+            near = _apart(values[rest], values[p]) <= distance
             if near.any():
                 links += [(p, q) for q in rest[near]]
                 front += list(rest[near])
@@ -186,7 +191,7 @@ def _links(prints: DataFrame, blocks: list[list[int]], radii: list[int],
                 small = x = x[group[x] == group[x + lag]]
                 if not len(x):
                     break
-                near = np.bitwise_count(rows[x, 2] ^ rows[x + lag, 2]) <= distance
+                near = _apart(rows[x, 2], rows[x + lag, 2]) <= distance
                 pairs.append(np.stack([rows[x[near], 3], rows[x[near] + lag, 3]]))
             for g in np.flatnonzero(sizes > 32):
                 part = rows[starts[g]:starts[g] + sizes[g]]
