@@ -140,12 +140,9 @@ def _searches(benchmark: DataFrame, item_key: str, item_text: str, least: int,
               share: float) -> list:
     """A column function for every block of the benchmark: the items found in a text."""
     kind = benchmark.schema[item_key].dataType.simpleString()
-    spark, out = benchmark.sparkSession, []
+    out = []
     for block in _blocks(benchmark, item_key, item_text, least):
-        sent = spark.sparkContext.broadcast(Index(block, least))
-
-        def start(sent=sent):
-            search = sent.value.search
+        def start(search=Index(block, least).search):
             return lambda texts: pd.DataFrame({"found": [search(t, share) for t in texts]})
 
         out.append(text_udf(

@@ -7,11 +7,14 @@ that Spark sent.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,6 +35,21 @@ def words(text: str | None) -> list[str]:
     return [w for w in text.split(" ") if w]
 
 
+_SHARED: set[str] = set()
+
+
+def share_code() -> None:
+    """Send this library to the executors of the active session, once, so that tasks
+    can import it where it is not installed."""
+    context = SparkSession.active().sparkContext
+    if context.applicationId not in _SHARED:
+        package = Path(__file__).resolve().parents[1]
+        archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip",
+                                      package.parent, package.name)
+        context.addPyFile(archive)
+        _SHARED.add(context.applicationId)
+
+
 def map_rows(df: DataFrame, columns: list[Column], schema: str,
              start: Callable[[], Callable[..., Iterable[tuple]]]) -> DataFrame:
     """A table of the tuples made from each row's ``columns``.
@@ -39,6 +57,7 @@ def map_rows(df: DataFrame, columns: list[Column], schema: str,
     ``start`` runs once in every task, to load models or open caches, and
     returns the function that turns one row's values into result tuples.
     """
+    share_code()
     struct = T.StructType.fromDDL(schema)
     arrow = to_arrow_schema(struct)
 
@@ -66,6 +85,7 @@ def text_udf(schema: str, start: Callable[[], Callable[[list[str | None]], pd.Da
     ``start`` runs once for every task and returns the function that turns a
     list of texts into a frame with a row for each and the fields of ``schema``.
     """
+    share_code()
 
     @F.pandas_udf(schema)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

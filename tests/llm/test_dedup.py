@@ -103,7 +103,7 @@ def test_line_groups_match_brute_force(spark):
 
     def shingles(x):
         w = x.split(" ")
-        return {(a, b[:4]) for a, b in zip(w, [*w[1:], ""])}
+        return {(a, b[:4]) for a, b in zip(w, [*w[1:], ""]) if len(a) >= 5}
 
     sets = [shingles(x) for x in lines]
     links = [(a, b) for a, b in combinations(range(len(lines)), 2)
