@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Printable ASCII other than the double quote and the backslash needs no escape.
-_PLAIN_ASCII = r"^[ !#-\[\]-~]*$"
+_PLAIN_ASCII = r"^[ !#-\[\]-~]*\z"
 
 # Short escapes of the JSON standard, keyed by UTF-16 code unit in hex.
 _SHORT_ESCAPES = {

@@ -40,10 +40,11 @@ def is_after(col: str | Column, mark: str | datetime) -> Column:
 
 
 def any_after(cols: list[str], mark: str | datetime) -> Column:
-    """True when any of the time columns is strictly after the mark."""
-    out = is_after(cols[0], mark)
+    """True when any of the time columns is strictly after the mark, else false or
+    null.  For ``where`` only: plain comparisons reach the file scan."""
+    out = after(cols[0], mark)
     for c in cols[1:]:
-        out = out | is_after(c, mark)
+        out = out | after(c, mark)
     return out
 
 
@@ -51,11 +52,10 @@ def iso_text(col: str | Column) -> Column:
     """ISO text of a timestamp: ``yyyy-MM-ddTHH:mm:ss`` plus ``.ffffff`` only
     when the microseconds are not zero; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    base = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(c, "SSSSSS")
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        frac == "000000", base
-    ).otherwise(F.concat(base, F.lit("."), frac))
+    # The cast leaves times without zone as they are; date_format would read them in
+    # the session's zone and shift those that its clock skips.
+    text = F.translate(c.cast("string"), " ", "T")
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def iso_literal(value: str | datetime) -> str:

@@ -132,7 +132,10 @@ def order_elements(orders: DataFrame, folded: DataFrame, dim: DataFrame) -> Data
 def nest_documents(customers: DataFrame, elements: DataFrame) -> DataFrame:
     """One document per customer row: its fields (times unchanged), ``orders``
     sorted by order_id (``[]`` when none) and the content ``_hash``."""
-    grouped = elements.groupBy("customer_id").agg(
+    # Orders of nobody here, such as those of a placeholder owner, may be very many.
+    owned = elements.join(customers.select(F.col("id").alias("customer_id")), "customer_id",
+                          "left_semi")
+    grouped = owned.groupBy("customer_id").agg(
         F.sort_array(F.collect_list(F.struct("order_id", "element", "json"))).alias("_items")
     )
     docs = customers.join(grouped, customers.id == grouped.customer_id, "left")

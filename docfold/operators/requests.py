@@ -46,6 +46,14 @@ def _kind_ok(key: str, kind: str) -> Column:
     return k.isNull() | (k == "VOID") | ok
 
 
+def whole_json(payload: str) -> Column:
+    """The parsed payload, null when anything but white space follows the value.  The
+    parser stops after one value, so the payload is read as the only item of a list."""
+    items = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    more = F.try_variant_get(items, "$[1]", "variant")
+    return F.when(more.isNull(), F.try_variant_get(items, "$[0]", "variant"))
+
+
 def has_key(key: str) -> Column:
     """The payload object has ``key`` (a JSON null counts as present)."""
     return F.coalesce(F.array_contains(F.col("_keys"), key), F.lit(False))
@@ -64,15 +72,17 @@ def _valid_for(spec: TableSpec) -> Column:
     for k, kind in spec.payload:
         kinds_ok = kinds_ok & _kind_ok(k, kind)
     is_object = F.col("_keys").isNotNull()
-    required = F.lit(True)
+    required, kept = F.lit(True), F.lit(True)
     for k in spec.required:
-        required = required & has_key(k) & (F.coalesce(_kind(k), F.lit("VOID")) != "VOID")
+        given = F.coalesce(_kind(k), F.lit("VOID")) != "VOID"
+        required = required & has_key(k) & given
+        kept = kept & (~has_key(k) | given)
     body = is_object & keys_ok & kinds_ok
     action = F.col("action")
     return (
         F.when(action == "insert", F.col("row_id").isNull() & body & required)
         .when(action == "update", F.col("row_id").isNotNull() & body
-              & (F.size("_keys") >= 1))
+              & kept & (F.size("_keys") >= 1))
         .when(action.isin("delete", "purge"),
               F.col("row_id").isNotNull() & F.col("payload").isNull())
         .otherwise(F.lit(False))
@@ -83,7 +93,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """Requests (once per request_id) with ``_v`` (the parsed payload),
     ``_keys`` (its keys, null unless it is an object) and ``valid``."""
     parsed = requests.withColumns({
-        "_v": F.try_parse_json("payload"),
+        "_v": whole_json("payload"),
         "_keys": F.json_object_keys("payload"),
     })
     parsed = parsed.withColumn(
@@ -164,14 +174,16 @@ def capture_price(requests: DataFrame, products: DataFrame, run_ts: Mark) -> Dat
 
 
 def apply_updates(table: DataFrame, requests: DataFrame, spec: TableSpec,
-                  run_ts: Mark) -> DataFrame:
+                  run_ts: Mark, columns: list[str] | None = None) -> DataFrame:
     """Keyed updates: each column takes the value of the last valid update
     request that has its key, and every matched row gets ``updated_at`` =
-    run time, even when no value changed."""
+    run time, even when no value changed.  Only ``columns`` take new values, when
+    given."""
+    payload = [c for c, _ in spec.payload if columns is None or c in columns]
     ups = valid_requests(requests, spec.name, "update")
     order = F.struct("requested_at", "request_id")
     aggs = [F.lit(True).alias("_touched")]
-    for c, _ in spec.payload:
+    for c in payload:
         t = dict(spec.columns)[c]
         aggs.append(F.max_by(F.struct(value(c, t).alias("v")),
                              F.when(has_key(c), order)).alias(f"_set_{c}"))
@@ -180,7 +192,7 @@ def apply_updates(table: DataFrame, requests: DataFrame, spec: TableSpec,
     j = table.join(per_row, table.id == per_row._rid, "left")
     cols = []
     for c, _ in spec.columns:
-        if c in dict(spec.payload):
+        if c in payload:
             cols.append(F.when(F.col(f"_set_{c}").isNotNull(), F.col(f"_set_{c}.v"))
                         .otherwise(F.col(c)).alias(c))
         elif c == "updated_at":

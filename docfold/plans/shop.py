@@ -418,7 +418,7 @@ def capture_price(spark: SparkSession, folder: str) -> DataFrame:
 def update_and_touch(spark: SparkSession, folder: str) -> DataFrame:
     """Orders after the status updates, every matched row stamped."""
     ws = _ws(spark, folder)
-    return Q.apply_updates(ws.tables.orders, ws.requests, spec.ORDERS, RUN_TS)
+    return Q.apply_updates(ws.tables.orders, ws.requests, spec.ORDERS, RUN_TS, ["status"])
 
 
 def soft_delete(spark: SparkSession, folder: str) -> DataFrame:
@@ -557,21 +557,23 @@ def append_jdbc(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- streams ----------------------------------------------------------------
 
-FEED_FILE = "change_feed.parquet"
+FEED = "change_feed.parquet"
 
 
 def feed_messages_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed read as a stream, each message kept once."""
     root = work_folder(spark, "feed-dedupe")
-    return streams.dedupe_feed(spark, folder, f"{root}/out", f"{root}/checkpoint",
-                               file_filter=FEED_FILE)
+    source, name = streams.feed_files(spark, folder, FEED)
+    return streams.dedupe_feed(spark, source, f"{root}/out", f"{root}/checkpoint",
+                               file_filter=name)
 
 
 def feed_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of distinct messages per table and operation."""
     root = work_folder(spark, "feed-counts")
-    return streams.count_feed(spark, folder, f"{root}/out", f"{root}/checkpoint",
-                              file_filter=FEED_FILE)
+    source, name = streams.feed_files(spark, folder, FEED)
+    return streams.count_feed(spark, source, f"{root}/out", f"{root}/checkpoint",
+                              file_filter=name)
 
 
 def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -579,6 +581,7 @@ def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
     ws = _ws(spark, folder)
     store = _store(spark, ws)
     root = work_folder(spark, "feed-sync")
-    out = streams.sync_feed(spark, folder, ws.tables, store, f"{root}/checkpoint",
-                            file_filter=FEED_FILE)
+    source, name = streams.feed_files(spark, folder, FEED)
+    out = streams.sync_feed(spark, source, ws.tables, store, f"{root}/checkpoint",
+                            file_filter=name)
     return _stored_output(out)

@@ -11,8 +11,8 @@ losing or repeating batches:
   operation; each batch writes the complete, small result under its batch id,
   so a replayed batch overwrites its own output.
 * ``sync_feed`` rebuilds the documents each batch's messages name, through
-  ``foreachBatch``; a batch whose id is already committed in the replica
-  store is skipped, which makes replays harmless.
+  ``foreachBatch``; a batch that this checkpoint has already committed in the
+  replica store is skipped, which makes replays harmless.
 """
 
 from __future__ import annotations
@@ -40,6 +40,16 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     return reader.parquet(path)
 
 
+def feed_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where to read the feed table ``name`` of ``folder`` from, and the file filter:
+    a table of part files is a folder of its own, a single file is picked by name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return f"{folder}/{name}", None
+    return folder, name
+
+
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -84,7 +94,7 @@ def sync_feed(spark: SparkSession, source: str, tables: ShopTables, store: Repli
     current replica after everything available is consumed."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.batch_committed(batch_id):
+        if store.batch_committed(batch_id, checkpoint):
             return
         messages = batch.dropDuplicates(["seq"])
         run_ts_row = messages.agg(F.max("received_at").alias("t")).collect()[0]
@@ -95,7 +105,7 @@ def sync_feed(spark: SparkSession, source: str, tables: ShopTables, store: Repli
         affected = feed_affected_customers(messages, tables.orders, tables.lines, replica)
         new = sync.rebuild_run(tables, replica, None, run_ts, affected=affected).replica
         version, written = store.write_version(new, run_ts)
-        store.commit(None, run_ts, version, written, batch_id=batch_id)
+        store.commit(None, run_ts, version, written, batch_id=batch_id, stream=checkpoint)
 
     q = (read_feed(spark, source, files_per_batch, file_filter).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

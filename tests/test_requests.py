@@ -73,9 +73,10 @@ def test_number_rows_matches_sorting(spark):
 
 def test_updates_take_last_and_touch(spark):
     t = shop_tables(spark)
-    out = {r["id"]: r for r in Q.apply_updates(t.orders, requests(spark), ORDERS, RUN).collect()}
+    out = {r["id"]: r for r in Q.apply_updates(t.orders, requests(spark), ORDERS, RUN,
+                                               ["status"]).collect()}
     assert out[10]["status"] == "completed" and out[10]["updated_at"] == dt.datetime(2026, 1, 1)
-    assert out[30]["customer_id"] == 2 and out[30]["status"] == "pending"
+    assert out[30]["customer_id"] != 2 and out[30]["status"] == "pending"
     assert out[11]["updated_at"] != dt.datetime(2026, 1, 1)
 
 
