@@ -9,6 +9,7 @@ water mark ``MARK`` (the last committed run's start) and the run time
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -338,16 +339,25 @@ def replica_missing_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- sync runs --------------------------------------------------------------
 
+def _published(spark: SparkSession, ws: Workspace, result: sync.RunResult) -> DataFrame:
+    """The replica after ``result`` is committed as its new version, with the documents
+    held back stored beside it."""
+    store = _store(spark, ws)
+    version, written = store.write_version(result, RUN_TS)
+    store.commit(MARK, RUN_TS, version, written)
+    return _stored_output(store.current())
+
+
 def sync_delta(spark: SparkSession, folder: str) -> DataFrame:
-    """One run with the original semantics over the stored replica."""
+    """One run with the original semantics over the stored replica, published."""
     ws = _ws(spark, folder)
-    return _stored_output(sync.delta_run(ws.tables, ws.replica, MARK, RUN_TS).replica)
+    return _published(spark, ws, sync.delta_run(ws.tables, ws.replica, MARK, RUN_TS))
 
 
 def sync_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """The default run: affected documents rebuilt whole."""
+    """The default run: affected documents rebuilt whole, published."""
     ws = _ws(spark, folder)
-    return _stored_output(sync.rebuild_run(ws.tables, ws.replica, MARK, RUN_TS).replica)
+    return _published(spark, ws, sync.rebuild_run(ws.tables, ws.replica, MARK, RUN_TS))
 
 
 def rerun_idempotency(spark: SparkSession, folder: str) -> DataFrame:
@@ -520,8 +530,8 @@ def bulk_write_documents(spark: SparkSession, folder: str) -> DataFrame:
     ops = R.write_operations(docs.select("id"), extract.deleted_customers(t.customers, MARK),
                              extract.deleted_orders(t.orders, MARK))
     target = work_folder(spark, "store")
-    outcomes = docio.bulk_write(docio.operation_documents(ops, docs),
-                                lambda: docio.FolderClient(target))
+    outcomes = docio.bulk_write(docio.operation_documents(ops, docs, RUN_TS),
+                                partial(docio.FolderClient, target))
     path = work_folder(spark, "outcomes")
     outcomes.write.parquet(path)
     return spark.read.schema(docio.OUTCOME_SCHEMA).parquet(path)

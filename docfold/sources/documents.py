@@ -11,16 +11,17 @@ in one batch stream, and the outcomes are written once.
 from __future__ import annotations
 
 import json
-import os
 import sys
-import uuid
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyarrow import fs
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docfold.functions.times import iso_literal
 from docfold.spec import DOCUMENT_DDL
 
 
@@ -52,18 +53,21 @@ OUTCOME_SCHEMA = "op string, seq int, _id bigint, order_id bigint, batch long, o
 
 
 class FolderClient:
-    """A document-store client that appends each batch as a JSON-lines file
-    under ``folder``; a stand-in for a real store's bulk API in tests."""
+    """A document-store client that writes each batch as a JSON-lines file under
+    ``folder``, an absolute path or URI of shared storage.  Files are named after
+    partition and batch, so a repeated task overwrites its own."""
 
     def __init__(self, folder: str):
-        self.folder = folder
-        os.makedirs(folder, exist_ok=True)
+        self.files, self.folder = fs.FileSystem.from_uri(folder)
+        self.files.create_dir(self.folder)
+        self.partition, self.batches = TaskContext.get().partitionId(), 0
 
     def bulk_write(self, ops: list[dict]) -> list[str | None]:
-        name = os.path.join(self.folder, f"batch-{uuid.uuid4().hex}.jsonl")
-        with open(name, "w", encoding="utf-8") as fh:
+        self.batches += 1
+        name = f"{self.folder}/part-{self.partition:05d}-batch-{self.batches:05d}.jsonl"
+        with self.files.open_output_stream(name) as out:
             for op in ops:
-                fh.write(json.dumps(op, ensure_ascii=False) + "\n")
+                out.write((json.dumps(op, ensure_ascii=False) + "\n").encode())
         return [None] * len(ops)
 
     def close(self) -> None:
@@ -76,7 +80,7 @@ def bulk_write(ops: DataFrame, client_factory: Callable[[], object],
     batches of at most ``batch_size``; a failed operation does not stop the
     rest and an empty partition sends nothing.  Returns one outcome row per
     operation (lazy: execute it once, by writing it)."""
-    ordered = ops.repartition("_id").sortWithinPartitions("_id", "seq")
+    ordered = ops.repartition("_id").sortWithinPartitions("_id", "seq", "order_id")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = None
@@ -117,14 +121,16 @@ _OUTCOME_ARROW = pa.schema([
 ])
 
 
-def operation_documents(ops: DataFrame, docs: DataFrame) -> DataFrame:
-    """Attach the JSON text of each upserted document to the operation feed;
-    tombstones and pulls carry no document."""
+def operation_documents(ops: DataFrame, docs: DataFrame, run_ts: str | datetime) -> DataFrame:
+    """Attach the JSON text of what each operation sets: the whole document of an
+    upsert, ``deleted_at`` = the sync time of a tombstone, nothing for a pull."""
     body = docs.select(F.col("_id").alias("_doc_id"),
                        F.to_json(F.struct(*[c for c in docs.columns]),
                                  {"ignoreNullFields": "false"}).alias("doc"))
     j = ops.join(body, (ops._id == body._doc_id) & (ops.op == "upsert"), "left")
-    return j.select("op", "seq", "_id", "order_id", "doc")
+    stamp = F.to_json(F.struct(F.lit(iso_literal(run_ts)).alias("deleted_at")))
+    return j.select("op", "seq", "_id", "order_id",
+                    F.when(F.col("op") == "tombstone", stamp).otherwise(F.col("doc")).alias("doc"))
 
 
 # The per-partition sender runs in Python workers; ship this module's code

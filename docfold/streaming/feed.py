@@ -103,8 +103,8 @@ def sync_feed(spark: SparkSession, source: str, tables: ShopTables, store: Repli
         run_ts = run_ts_row["t"]
         replica = store.current()
         affected = feed_affected_customers(messages, tables.orders, tables.lines, replica)
-        new = sync.rebuild_run(tables, replica, None, run_ts, affected=affected).replica
-        version, written = store.write_version(new, run_ts)
+        result = sync.rebuild_run(tables, replica, None, run_ts, affected=affected)
+        version, written = store.write_version(result, run_ts)
         store.commit(None, run_ts, version, written, batch_id=batch_id, stream=checkpoint)
 
     q = (read_feed(spark, source, files_per_batch, file_filter).writeStream.foreachBatch(apply)

@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from docfold.functions.times import iso_literal
 from docfold.operators import extract, nest
 from docfold.operators import replica as R
 from docfold.sources import documents as docio
@@ -32,7 +33,7 @@ def test_bulk_write_sends_every_operation_once(spark, scratch):
     ops = R.write_operations(docs.select("id"), extract.deleted_customers(t.customers, W),
                              extract.deleted_orders(t.orders, W))
     target = f"{scratch}/store"
-    outcomes = docio.bulk_write(docio.operation_documents(ops, docs),
+    outcomes = docio.bulk_write(docio.operation_documents(ops, docs, RUN),
                                 lambda: docio.FolderClient(target), batch_size=2)
     outcomes.write.parquet(f"{scratch}/outcomes")
     back = spark.read.parquet(f"{scratch}/outcomes")
@@ -40,6 +41,18 @@ def test_bulk_write_sends_every_operation_once(spark, scratch):
     sent = [json.loads(line) for f in glob.glob(f"{target}/*.jsonl") for line in open(f)]
     assert len(sent) == back.count() == ops.count()
     assert all(op["doc"] is not None for op in sent if op["op"] == "upsert")
+    stamps = [json.loads(op["doc"]) for op in sent if op["op"] == "tombstone"]
+    assert stamps and all(s == {"deleted_at": iso_literal(RUN)} for s in stamps)
+
+
+def test_bulk_write_takes_folder_uris_and_repeats_overwrite(spark, scratch):
+    ops = spark.range(40).selectExpr("'pull' AS op", "3 AS seq", "id AS _id", "id AS order_id",
+                                     "CAST(NULL AS STRING) AS doc")
+    for _ in range(2):
+        docio.bulk_write(ops, lambda: docio.FolderClient(f"file://{scratch}/uri"),
+                         batch_size=3).write.format("noop").mode("overwrite").save()
+    sent = [json.loads(line)["_id"] for f in glob.glob(f"{scratch}/uri/*") for line in open(f)]
+    assert sorted(sent) == list(range(40))
 
 
 def test_jdbc_round_trip_keeps_text_and_times(spark):

@@ -59,6 +59,26 @@ def test_delta_keeps_original_overwrite(spark, small):
     assert stamped > 0
 
 
+def test_delta_run_stamps_pulls_and_reports(spark, small, scratch):
+    tables, replica, runs = small
+    store = S.ReplicaStore(spark, f"{scratch}/delta", base_runs=runs, base_replica=replica)
+    S.run_once(store, tables, RUN, mode="delta")
+    out = store.current()
+    gone = extract.deleted_customers(tables.customers, MARK).select(F.col("id").alias("_id"))
+    stamps = out.join(gone, "_id", "left_semi").select("deleted_at").distinct().collect()
+    assert [r["deleted_at"] for r in stamps] == ["2026-01-01T00:00:00"]
+
+    pulled = extract.deleted_orders(tables.orders, MARK).selectExpr("customer_id AS _id", "id AS order_id")
+    def still_held(docs):
+        return docs.select("_id", F.explode("orders.order_id").alias("order_id")).join(
+            pulled, ["_id", "order_id"], "left_semi").count()
+    assert still_held(replica) > 0 and still_held(out) == 0
+
+    want = sync.delta_run(tables, replica, MARK, RUN).held_back.select("_id", "email")
+    assert sorted(r["_id"] for r in store.held_back().collect()) == sorted(
+        r["_id"] for r in want.collect())
+
+
 def test_stopped_run_commits_nothing(spark, small, scratch):
     tables, replica, runs = small
     store = S.ReplicaStore(spark, f"{scratch}/store", base_runs=runs, base_replica=replica)
