@@ -102,8 +102,7 @@ def test_line_groups_match_brute_force(spark):
             lines.append(" ".join(words))
 
     def shingles(x):
-        w = x.split(" ")
-        return {(a, b[:4]) for a, b in zip(w, [*w[1:], ""]) if len(a) >= 5}
+        return {x[k:k + 5] for k in range(len(x) - 4)}
 
     sets = [shingles(x) for x in lines]
     links = [(a, b) for a, b in combinations(range(len(lines)), 2)
@@ -114,3 +113,14 @@ def test_line_groups_match_brute_force(spark):
     found = sum(a in got and got[a] == got.get(b) for a, b in pairs)
     assert found >= 0.97 * len(pairs)
     assert all(want[a] == want[b] for a, b in combinations(got, 2) if got[a] == got[b])
+
+
+def test_lines_with_one_changed_word_are_linked(spark):
+    draw = random.Random(8)
+    lines = []
+    for _ in range(40):
+        words = [sentence(draw, 1)[:4] for _ in range(draw.randint(14, 40))]
+        lines += [" ".join(words), " ".join([*words[:-1], "new"])]
+    got = {r.doc: r.component for r in line_dedup.similar_lines(table(spark, lines)).collect()}
+    assert sum(k in got and got[k] == got.get(k + 1) for k in range(0, 80, 2)) >= 39
+    assert len(set(got.values())) >= 39
