@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.llm import (decontaminate, language, line_dedup, packing, personal_data,
+from docfold.llm import (decontaminate, language, line_dedup, main_text, packing, personal_data,
                          quality_model, quality_rules, simhash, toxicity)
 from docfold.llm.texts import in_split
 
@@ -84,3 +84,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     find = personal_data.find_personal_data(personal_data.fit_field(docs))
     return docs.select("doc_id", find(F.col("text")).alias("r")).select("doc_id", "r.*")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
