@@ -15,8 +15,17 @@ JVM next to the data.  Plain printable ASCII text takes a fast path through
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from docfold.functions.times import iso_text
+
+# Names with the JSON text of their values, and names with their types.
+Pairs = Sequence[tuple[str, Column]]
+Kinds = Sequence[tuple[str, T.DataType]]
 
 # Printable ASCII other than the double quote and the backslash needs no escape.
 _PLAIN_ASCII = r"^[ !#-\[\]-~]*\z"
@@ -77,6 +86,17 @@ def json_money(col: str | Column) -> Column:
     )
 
 
+def json_value(value: Column, kind: T.DataType) -> Column:
+    """JSON text of a value of any plain type: numbers and truth values as such, decimals
+    as strings, times as their ISO text and everything else as text; ``null`` for null."""
+    if isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
+        return json_plain(iso_text(value))
+    if isinstance(kind, (T.IntegralType, T.BooleanType, T.FractionalType)) and not isinstance(
+            kind, T.DecimalType):
+        return json_number(value)
+    return json_string(value.cast("string"))
+
+
 def json_object(pairs: list[tuple[str, Column]]) -> Column:
     """A JSON object from (key, value-text) pairs; keys are written sorted."""
     parts: list[Column] = [F.lit("{")]
@@ -109,22 +129,25 @@ def line_json(product_id: Column, name_json: Column, price: Column,
 
 
 def order_json(order_id: Column, status_json: Column, created_json: Column,
-               updated_json: Column, deleted_json: Column, products_json: Column) -> Column:
-    """JSON text of one order element from the JSON text of its parts."""
+               updated_json: Column, deleted_json: Column, products_json: Column,
+               more: Pairs = ()) -> Column:
+    """JSON text of one order element from the JSON text of its parts; ``more`` are
+    fields that the source has gained."""
     return json_object([
         ("order_id", json_number(order_id)),
         ("status", status_json),
         ("created_at", created_json),
         ("updated_at", updated_json),
         ("deleted_at", deleted_json),
-        ("products", products_json),
+        ("products", products_json), *more,
     ])
 
 
 def document_json(id_: Column, name_json: Column, email_json: Column, created_json: Column,
-                  updated_json: Column, deleted_json: Column, orders_json: Column) -> Column:
+                  updated_json: Column, deleted_json: Column, orders_json: Column,
+                  more: Pairs = ()) -> Column:
     """JSON text of a whole document from the JSON text of its parts,
-    without its bookkeeping fields."""
+    without its bookkeeping fields; ``more`` are fields that the source has gained."""
     return json_object([
         ("id", json_number(id_)),
         ("name", name_json),
@@ -132,13 +155,13 @@ def document_json(id_: Column, name_json: Column, email_json: Column, created_js
         ("created_at", created_json),
         ("updated_at", updated_json),
         ("deleted_at", deleted_json),
-        ("orders", orders_json),
+        ("orders", orders_json), *more,
     ])
 
 
-def orders_json_from_structs(orders: Column) -> Column:
+def orders_json_from_structs(orders: Column, added: Kinds = ()) -> Column:
     """JSON array text of typed order elements (times as text, prices as
-    decimals), in array order."""
+    decimals), in array order; ``added`` names further fields and their types."""
     def one_line(p: Column) -> Column:
         return line_json(p["product_id"], json_string(p["name"]), p["price"],
                          p["quantity"], p["price_at_time"])
@@ -148,17 +171,20 @@ def orders_json_from_structs(orders: Column) -> Column:
         products = F.when(o["products"].isNull(), F.lit("null")).otherwise(products)
         return order_json(o["order_id"], json_string(o["status"]),
                           json_string(o["created_at"]), json_string(o["updated_at"]),
-                          json_string(o["deleted_at"]), products)
+                          json_string(o["deleted_at"]), products,
+                          [(name, json_value(o[name], kind)) for name, kind in added])
 
     return F.when(orders.isNull(), F.lit("null")).otherwise(
         json_array(F.transform(orders, one_order)))
 
 
 def document_hash(id_: Column, name: Column, email: Column, created_text: Column,
-                  updated_text: Column, deleted_text: Column, orders: Column) -> Column:
+                  updated_text: Column, deleted_text: Column, orders: Column,
+                  more: Pairs = (), order_added: Kinds = ()) -> Column:
     """Content hash of a typed document whose orders are structs and whose
     times are text (escaped like any other text)."""
     return F.md5(document_json(id_, json_string(name), json_string(email),
                                json_string(created_text), json_string(updated_text),
-                               json_string(deleted_text), orders_json_from_structs(orders)))
+                               json_string(deleted_text),
+                               orders_json_from_structs(orders, order_added), more))
 

@@ -21,7 +21,7 @@ from docfold.functions import jsontext as J
 from docfold.functions.sizing import broadcast_if_small
 from docfold.functions.times import iso_literal, iso_text
 from docfold.operators import extract
-from docfold.spec import TYPED_ORDER, TYPED_PRODUCT
+from docfold.spec import CUSTOMERS, ORDERS, TYPED_PRODUCT, added_columns
 
 Mark = str | datetime
 
@@ -103,12 +103,19 @@ def nest_products(orders: DataFrame, folded: DataFrame, products: DataFrame,
                          "deleted_at", prods.alias("products"))
 
 
+def _as_text(df: DataFrame, columns: list[str]) -> list[Column]:
+    """``columns`` of ``df`` with times as ISO text and all others as they are."""
+    kinds = dict(df.dtypes)
+    return [(iso_text(c) if kinds[c].startswith("timestamp") else F.col(c)).alias(c) for c in columns]
+
+
 def order_elements(orders: DataFrame, folded: DataFrame, dim: DataFrame) -> DataFrame:
     """(customer_id, order_id, element, json) for each order: the order as a
     document element with times as text and products ``[]`` when none.
     Orders without an owner are dropped here, before the shuffle by owner.
     Texts are staged as columns first, so each is computed once."""
     owned = orders.where(F.col("customer_id").isNotNull())
+    added = added_columns(orders.columns, ORDERS)
     relevant = folded.join(owned.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     per_order = products_per_order(relevant, dim)
     joined = owned.join(per_order, owned.id == per_order.order_id, "left")
@@ -117,14 +124,15 @@ def order_elements(orders: DataFrame, folded: DataFrame, dim: DataFrame) -> Data
         F.coalesce(F.col("products"), F.array().cast(f"array<{TYPED_PRODUCT}>"))
         .alias("products"),
         F.coalesce(F.col("products_json"), F.lit("[]")).alias("products_json"),
-        *[iso_text(c).alias(f"{c}_text") for c in TIMES],
+        *[iso_text(c).alias(f"{c}_text") for c in TIMES], *_as_text(orders, added),
     ).select("*", J.json_string("status").alias("status_json"))
     element = F.struct(
         F.col("id").alias("order_id"), F.col("status"),
-        *[F.col(f"{c}_text").alias(c) for c in TIMES], F.col("products"),
+        *[F.col(f"{c}_text").alias(c) for c in TIMES], F.col("products"), *added,
     )
     json = J.order_json(F.col("id"), F.col("status_json"),
-                        *[J.json_plain(f"{c}_text") for c in TIMES], F.col("products_json"))
+                        *[J.json_plain(f"{c}_text") for c in TIMES], F.col("products_json"),
+                        [(c, J.json_value(F.col(c), staged.schema[c].dataType)) for c in added])
     return staged.select("customer_id", F.col("id").alias("order_id"),
                          element.alias("element"), json.alias("json"))
 
@@ -139,11 +147,11 @@ def nest_documents(customers: DataFrame, elements: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("order_id", "element", "json"))).alias("_items")
     )
     docs = customers.join(grouped, customers.id == grouped.customer_id, "left")
-    items = F.coalesce(F.col("_items"), F.array().cast(
-        f"array<struct<order_id:bigint,element:{TYPED_ORDER},json:string>>"))
+    items = F.coalesce(F.col("_items"), F.array().cast(grouped.schema["_items"].dataType))
+    added = added_columns(customers.columns, CUSTOMERS)
     staged = docs.select(
         "id", "name", "email", *TIMES, items.alias("_items"),
-        *[iso_text(c).alias(f"_{c}_text") for c in TIMES],
+        *[iso_text(c).alias(f"_{c}_text") for c in TIMES], *_as_text(customers, added),
     ).select(
         "*", J.json_string("name").alias("_name_json"),
         J.json_string("email").alias("_email_json"),
@@ -152,11 +160,12 @@ def nest_documents(customers: DataFrame, elements: DataFrame) -> DataFrame:
     digest = F.md5(J.document_json(
         F.col("id"), F.col("_name_json"), F.col("_email_json"),
         *[J.json_plain(f"_{c}_text") for c in TIMES], F.col("_orders_json"),
+        [(c, J.json_value(F.col(c), staged.schema[c].dataType)) for c in added],
     ))
     return staged.select(
         "id", "name", "email", *TIMES,
         F.transform("_items", lambda x: x["element"]).alias("orders"),
-        digest.alias("_hash"),
+        digest.alias("_hash"), *added,
     )
 
 
@@ -188,14 +197,15 @@ def snapshot_documents(customers: DataFrame, orders: DataFrame, lines: DataFrame
 def as_stored_text(docs: DataFrame, run_ts: Mark) -> DataFrame:
     """Render the customer's times as text and stamp ``_id`` and
     ``synced_at`` (the run time, never the clock)."""
+    added = [c for c in added_columns(docs.columns, CUSTOMERS) if c != "orders"]
     return stamp_documents(docs.select(
         "id", "name", "email",
         iso_text("created_at").alias("created_at"),
         iso_text("updated_at").alias("updated_at"),
         iso_text("deleted_at").alias("deleted_at"),
-        "orders", "_hash",
+        "orders", "_hash", *added,
     ), run_ts).select("_id", "id", "name", "email", "created_at", "updated_at",
-                      "deleted_at", "orders", "_hash", "synced_at")
+                      "deleted_at", "orders", "_hash", "synced_at", *added)
 
 
 def stamp_documents(docs: DataFrame, run_ts: Mark) -> DataFrame:

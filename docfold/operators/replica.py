@@ -9,10 +9,12 @@ itself must survive every rewrite.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docfold.functions import jsontext as J
 from docfold.functions.times import iso_literal
@@ -31,12 +33,46 @@ def stored_order_ids(orders: Column) -> Column:
     return F.transform(orders, lambda o: F.coalesce(o["order_id"], o["id"]))
 
 
+def order_fields(docs: DataFrame) -> dict[str, T.DataType]:
+    """The fields of an order element of ``docs`` and their types."""
+    return {f.name: f.dataType for f in docs.schema["orders"].dataType.elementType.fields}
+
+
+def added_fields(docs: DataFrame) -> tuple[J.Kinds, J.Kinds]:
+    """The fields that documents, and their order elements, have beyond the usual ones:
+    columns that the source tables have gained."""
+    usual = {f.name for f in T.StructType.fromDDL(f"o {STORED_ORDER}")["o"].dataType.fields}
+    return ([(f.name, f.dataType) for f in docs.schema.fields if f.name not in STORED_FIELDS],
+            [(n, k) for n, k in order_fields(docs).items() if n not in usual])
+
+
+def with_order_fields(docs: DataFrame, fields: dict[str, T.DataType]) -> DataFrame:
+    """``docs`` whose order elements have exactly these fields; missing ones are null."""
+    own = order_fields(docs)
+    if list(own) == list(fields):
+        return docs
+    return docs.withColumn("orders", F.transform("orders", lambda o: F.when(o.isNotNull(), F.struct(
+        *[(o[n] if n in own else F.lit(None).cast(kind)).alias(n) for n, kind in fields.items()]))))
+
+
+def replaced(replica: DataFrame, changed: DataFrame, written: DataFrame) -> DataFrame:
+    """``replica`` with the documents of the ids in ``changed`` replaced by ``written``.
+    Fields that only one side has are null on the other."""
+    parts = [replica.join(changed, "_id", "left_anti"), written]
+    orders = order_fields(replica) | dict(added_fields(written)[1])
+    more = dict(added_fields(replica)[0]) | dict(added_fields(written)[0])
+    kept, new = [with_order_fields(p, orders).select(
+        *STORED_FIELDS, *[(F.col(n) if n in p.columns else F.lit(None).cast(kind)).alias(n)
+                          for n, kind in more.items()]) for p in parts]
+    return kept.unionByName(new)
+
+
 def clean_orders(replica: DataFrame) -> DataFrame:
     """A null ``orders`` becomes ``[]`` and null elements are dropped; the
     remaining elements keep their order and fields."""
     return replica.withColumn(
         "orders",
-        F.filter(F.coalesce(F.col("orders"), F.array().cast(f"array<{STORED_ORDER}>")),
+        F.filter(F.coalesce(F.col("orders"), F.array().cast(dict(replica.dtypes)["orders"])),
                  lambda o: o.isNotNull()),
     )
 
@@ -62,7 +98,7 @@ def normalize_replica(replica: DataFrame) -> DataFrame:
     with the same ``order_id`` the first stored is kept.  Products: null
     becomes ``[]``, sorted by ``product_id``, prices as ``decimal(12,2)``
     rounded half up.  Top-level fields are kept as stored."""
-    present = F.filter(F.coalesce(F.col("orders"), F.array().cast(f"array<{STORED_ORDER}>")),
+    present = F.filter(F.coalesce(F.col("orders"), F.array().cast(dict(replica.dtypes)["orders"])),
                        lambda o: o.isNotNull())
     keyed = F.transform(present, lambda o, i: F.struct(
         F.coalesce(o["order_id"], o["id"]).alias("order_id"),
@@ -72,6 +108,7 @@ def normalize_replica(replica: DataFrame) -> DataFrame:
         o["updated_at"].alias("updated_at"),
         o["deleted_at"].alias("deleted_at"),
         _typed_products(o["products"]).alias("products"),
+        *[o[name].alias(name) for name, _ in added_fields(replica)[1]],
     ))
     out = replica.withColumn("_sorted", F.sort_array(keyed))
     first_of_key = F.filter(
@@ -96,13 +133,17 @@ def normalized_lines(orders: Column) -> Column:
 
 def typed_hash(docs: DataFrame) -> Column:
     """Content hash of typed documents (times already text)."""
+    top, in_orders = added_fields(docs)
     return J.document_hash(F.col("id"), F.col("name"), F.col("email"), F.col("created_at"),
-                           F.col("updated_at"), F.col("deleted_at"), F.col("orders"))
+                           F.col("updated_at"), F.col("deleted_at"), F.col("orders"),
+                           [(name, J.json_value(F.col(name), kind)) for name, kind in top], in_orders)
 
 
-def to_stored(docs: DataFrame) -> DataFrame:
+def to_stored(docs: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Typed documents (times as text) in the store's shape: elements with
-    ``order_id`` set and ``id``/``customer_id`` null, prices as doubles."""
+    ``order_id`` set and ``id``/``customer_id`` null, prices as doubles.  ``more``
+    names further columns to keep."""
+    top, in_orders = added_fields(docs)
     orders = F.transform("orders", lambda o: F.struct(
         o["order_id"].alias("order_id"),
         F.lit(None).cast("bigint").alias("id"),
@@ -116,9 +157,11 @@ def to_stored(docs: DataFrame) -> DataFrame:
             p["price"].cast("double").alias("price"), p["quantity"].alias("quantity"),
             p["price_at_time"].cast("double").alias("price_at_time"),
         )).alias("products"),
+        *[o[name].alias(name) for name, _ in in_orders],
     ))
     return docs.select("_id", "id", "name", "email", "created_at", "updated_at",
-                       "deleted_at", orders.alias("orders"), "_hash", "synced_at")
+                       "deleted_at", orders.alias("orders"), "_hash", "synced_at", *more,
+                       *[name for name, _ in top])
 
 
 def upsert_documents(replica: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -126,6 +169,7 @@ def upsert_documents(replica: DataFrame, incoming: DataFrame) -> DataFrame:
     nulls and whole arrays included; ``segment`` keeps the stored value (null
     for a new document); other documents are unchanged.  One full outer join
     on ``_id``."""
+    incoming = with_order_fields(incoming, order_fields(replica))
     inc = incoming.select("_id", *[F.col(c).alias(f"_in_{c}") for c in DOCUMENT_FIELDS],
                           F.lit(True).alias("_in"))
     joined = replica.join(inc, "_id", "full")

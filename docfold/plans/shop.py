@@ -19,14 +19,14 @@ from docfold import spec
 from docfold.operators import audit, checks, extract, feed, nest, runs
 from docfold.operators import requests as Q
 from docfold.operators import replica as R
-from docfold.plans import loading, sync
+from docfold.plans import differences, loading, sync
 from docfold.plans import store as store_mod
 from docfold.plans.store import ReplicaStore
 from docfold.sources import documents as docio
 from docfold.sources import jdbc
 from docfold.streaming import feed as streams
 from docfold.session import materialize, work_folder
-from docfold.sources.tables import Workspace, feed_raw
+from docfold.sources.tables import Workspace, feed_raw, read_table
 
 MARK = "2025-12-01 00:00:00"
 RUN_TS = "2026-01-01 00:00:00"
@@ -343,8 +343,7 @@ def _published(spark: SparkSession, ws: Workspace, result: sync.RunResult) -> Da
     """The replica after ``result`` is committed as its new version, with the documents
     held back stored beside it."""
     store = _store(spark, ws)
-    version, written = store.write_version(result, RUN_TS)
-    store.commit(MARK, RUN_TS, version, written)
+    store.commit(MARK, RUN_TS, store.write_version(result, RUN_TS))
     return _stored_output(store.current())
 
 
@@ -468,6 +467,12 @@ def mark_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     return runs.mark_chain_audit(_ws(spark, folder).runs)
 
 
+def change_pickup(spark: SparkSession, folder: str) -> DataFrame:
+    """The run that picked up each source change, and the changes that runs missed."""
+    ws = _ws(spark, folder)
+    return runs.change_pickup(ws.feed, ws.runs)
+
+
 def feed_affected_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer documents the change feed's messages make stale."""
     ws = _ws(spark, folder)
@@ -494,6 +499,53 @@ def sync_resume(spark: SparkSession, folder: str) -> DataFrame:
     return store_mod.run_once(_store(spark, ws), ws.tables, RUN_TS, mode="rebuild")
 
 
+def scheduled_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Three runs five minutes apart, each from the last committed one; the second fails
+    just before its commit."""
+    starts = ["2026-01-01 00:00:00", "2026-01-01 00:05:00", "2026-01-01 00:10:00"]
+    return store_mod.run_schedule(_store(spark, _ws(spark, folder)),
+                                  lambda: _ws(spark, folder).tables, starts,
+                                  fails=lambda run_ts: run_ts == starts[1])
+
+
+def held_back_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that the default run could not write, and who holds their email."""
+    ws = _ws(spark, folder)
+    store = _store(spark, ws)
+    result = sync.rebuild_run(ws.tables, ws.replica, MARK, RUN_TS)
+    store.commit(MARK, RUN_TS, store.write_version(result, RUN_TS))
+    return store.held_back()
+
+
+def sync_from_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The default run with all four source tables read from an in-process database."""
+    ws = _ws(spark, folder)
+    url = jdbc.derby_memory_url(f"shop_{uuid.uuid4().hex}")
+    for table in spec.SOURCE_TABLES.values():
+        rows = read_table(spark, folder, table.name).select(*table.column_names)
+        jdbc.append_rows(rows, url, table.name)
+    source = jdbc.shop_tables(spark, url)
+    return _published(spark, ws, sync.rebuild_run(source, ws.replica, MARK, RUN_TS))
+
+
+def sync_changed_only(spark: SparkSession, folder: str) -> DataFrame:
+    """The default run, sending only documents whose content changed; returns what it sent."""
+    ws = _ws(spark, folder)
+    target = differences.KeyedReplica(spark, work_folder(spark, "keyed-replica"), ws.replica)
+    operations, held = differences.send_changes(target, ws.tables, MARK, RUN_TS)
+    held.write.parquet(f"{target.root}/held-back")
+    return operations
+
+
+def replica_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Every difference between replica and source mended; returns the action per document."""
+    ws = _ws(spark, folder)
+    store = _store(spark, ws)
+    result, actions = differences.repair(ws.tables, ws.replica, RUN_TS)
+    store.commit(None, RUN_TS, store.write_version(result, RUN_TS))
+    return actions
+
+
 def sync_delta_job(spark: SparkSession, folder: str) -> DataFrame:
     """The original scheduled run end to end; returns its run record."""
     ws = _ws(spark, folder)

@@ -203,3 +203,27 @@ SELECT DISTINCT id FROM (
 SCAN_JDBC_SQL = CHANGED_CUSTOMERS_SQL
 
 APPEND_JDBC_SQL = f"SELECT * FROM {_CUSTOMERS} c"
+
+CHANGE_PICKUP_SQL = """
+WITH m AS (SELECT DISTINCT seq, received_at,
+             CASE WHEN table_name <> 'order_products' AND op <> 'purge' THEN changed_at END AS changed_at
+           FROM change_feed
+           WHERE table_name IN ('customers', 'customer_orders', 'products', 'order_products')),
+     r AS (SELECT * FROM sync_runs WHERE status = 'committed'),
+     p AS (SELECT seq, MIN({'at': started_at, 'id': run_id}) AS run
+           FROM m JOIN r ON r.started_at >= m.received_at AND r.mark < m.changed_at GROUP BY seq)
+SELECT m.seq, CASE WHEN changed_at IS NULL THEN 'untimed' WHEN run IS NOT NULL THEN 'picked_up'
+                   WHEN changed_at <= (SELECT MAX(started_at) FROM r) THEN 'missed'
+                   ELSE 'waiting' END AS outcome, run.id AS run_id, run.at AS picked_up_at
+FROM m LEFT JOIN p USING (seq)"""
+
+HELD_BACK_DOCUMENTS_SQL = f"""
+WITH a AS ({AFFECTED_CUSTOMERS_SQL}),
+     c AS (SELECT DISTINCT id, email FROM customers WHERE id IN (SELECT id FROM a)),
+     h AS (SELECT c.id, c.email, LEAST(
+             (SELECT MIN(_id) FROM replica_docs r
+              WHERE r.email IS NOT DISTINCT FROM c.email AND r._id NOT IN (SELECT id FROM a)),
+             (SELECT MIN(o.id) FROM c o WHERE o.email IS NOT DISTINCT FROM c.email AND o.id < c.id)
+           ) AS held_by FROM c)
+SELECT id AS _id, email, held_by, id IN (SELECT _id FROM replica_docs) AS stored
+FROM h WHERE held_by IS NOT NULL"""

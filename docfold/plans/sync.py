@@ -23,7 +23,7 @@ from docfold.functions.times import iso_literal
 from docfold.operators import extract, nest
 from docfold.operators import replica as R
 from docfold.operators.audit import compare_versions
-from docfold.session import materialize
+from docfold.session import materialize, stored
 from docfold.sources.tables import ShopTables
 
 Mark = str | datetime
@@ -31,8 +31,15 @@ Mark = str | datetime
 
 @dataclass
 class RunResult:
+    """The whole new replica, and the documents that the unique-email rule held back.
+
+    A run that knows which documents it touches also gives ``changed``, their ids, and
+    ``written``, those of them that the new replica holds; all others are as before."""
+
     replica: DataFrame
     held_back: DataFrame
+    changed: DataFrame | None = None
+    written: DataFrame | None = None
 
 
 def incoming_documents(docs: DataFrame, run_ts: Mark) -> DataFrame:
@@ -55,57 +62,75 @@ def delta_run(tables: ShopTables, replica: DataFrame, mark: Mark, run_ts: Mark)
     return RunResult(out, rejected)
 
 
+def plan_rebuild(customers: DataFrame, replica: DataFrame, affected: DataFrame) -> DataFrame:
+    """What is to happen to each stale document, decided before any is built.
+
+    One row per affected id: ``present`` in the source or not; ``stored`` or not, with the
+    old ``_hash``, ``synced_at`` and ``segment``; the current ``email``; and ``held_by``, the
+    smallest id of another document that holds this email: an unaffected stored one, or a
+    rebuilt one with a smaller id, itself written or not.  Emails compare exactly, and a null
+    email clashes with a null one, as in the store's unique index."""
+    keys = stored(affected.select(F.col("id").alias("_id")).distinct(), "affected")
+    current = customers.select(F.col("id").alias("_id"), "email", F.lit(True).alias("present"))
+    old = replica.select("_id", F.lit(True).alias("stored"), F.col("_hash").alias("old_hash"),
+                         F.col("synced_at").alias("old_synced"), "segment")
+    rows = keys.join(current, "_id", "left").join(old, "_id", "left").withColumns({
+        c: F.coalesce(c, F.lit(False)) for c in ("present", "stored")})
+    rows = stored(rows, "rebuild-rows")
+    # Holders are counted per email first, so a popular one never pairs documents up.
+    none = F.lit(None).cast("bigint")
+    holders = (replica.join(keys, "_id", "left_anti")
+               .select("email", F.col("_id").alias("kept"), none.alias("rebuilt"))
+               .unionByName(rows.where("present")
+                            .select("email", none.alias("kept"), F.col("_id").alias("rebuilt")))
+               .groupBy("email").agg(F.min("kept").alias("kept"), F.min("rebuilt").alias("rebuilt"))
+               .select(F.col("email").alias("_email"), "kept", "rebuilt"))
+    rebuilt = F.when(F.col("rebuilt") < F.col("_id"), F.col("rebuilt"))
+    return stored(
+        rows.join(holders, F.col("present") & F.col("email").eqNullSafe(F.col("_email")), "left")
+        .select(*rows.columns, F.least("kept", rebuilt).alias("held_by")), "rebuild-plan")
+
+
+def rebuild_documents(tables: ShopTables, plan: DataFrame, run_ts: Mark) -> DataFrame:
+    """The full-load documents of the ids in ``plan``, which keep their ``segment``, and their
+    ``synced_at`` when the hash is the stored one.  Only their orders and lines are nested."""
+    t = tables
+    keys = plan.select(F.col("_id").alias("_aid"))
+    cust = t.customers.join(keys, F.col("id") == F.col("_aid"), "left_semi")
+    live = t.orders.where(F.col("deleted_at").isNull()).join(
+        keys, F.col("customer_id") == F.col("_aid"), "left_semi")
+    fresh = nest.snapshot_documents(cust, live, t.lines, t.products, run_ts)
+    old = plan.select("_id", "old_hash", "old_synced", "segment")
+    same = F.col("_hash").eqNullSafe(F.col("old_hash"))
+    return fresh.join(old, "_id").withColumn(
+        "synced_at", F.when(same, F.col("old_synced")).otherwise(F.col("synced_at"))
+    ).drop("old_hash", "old_synced")
+
+
+def held_back(plan: DataFrame) -> DataFrame:
+    """(_id, email, held_by, stored) of the documents that the email rule keeps out."""
+    return plan.where("held_by IS NOT NULL").select("_id", "email", "held_by", "stored")
+
+
 def rebuild_run(tables: ShopTables, replica: DataFrame, mark: Mark, run_ts: Mark,
-                affected: DataFrame | None = None) -> RunResult:
+                affected: DataFrame | None = None, retry: DataFrame | None = None) -> RunResult:
     """Rebuild every affected document whole.
 
-    An affected id present in ``customers`` gets its full-load document (the
-    stored ``segment`` kept, ``synced_at`` kept when the hash is unchanged); an
-    affected id absent from ``customers`` loses its document.  A rebuilt
-    document whose email is also held by an unaffected document, or by a
-    rebuilt one with a smaller ``_id``, is held back and the stored version
-    stays.  Only the affected customers' orders and lines are nested."""
+    An affected id present in ``customers`` gets its full-load document; an affected id
+    absent from ``customers`` loses its document.  A document that :func:`plan_rebuild`
+    holds back is not built, and its stored version stays.  ``retry`` holds further ids
+    (``_id``), those that earlier runs held back."""
     t = tables
     if affected is None:
         affected = extract.affected_customers(t.customers, t.orders, t.lines, t.products,
                                               replica, mark)
-    keys = affected.select(F.col("id").alias("_aid")).distinct()
-    cust = t.customers.join(keys, t.customers.id == keys._aid, "left_semi")
-    live = t.orders.where(F.col("deleted_at").isNull()).join(
-        keys, F.col("customer_id") == keys._aid, "left_semi")
-    fresh = nest.snapshot_documents(cust, live, t.lines, t.products, run_ts)
-
-    stored_meta = replica.select("_id", F.col("_hash").alias("_old_hash"),
-                                 F.col("synced_at").alias("_old_synced"))
-    rebuilt = fresh.join(stored_meta, "_id", "left").withColumn(
-        "synced_at",
-        F.when(F.col("_hash").eqNullSafe(F.col("_old_hash")), F.col("_old_synced"))
-        .otherwise(F.lit(iso_literal(run_ts))),
-    )
-
-    unaffected = replica.join(keys, replica._id == keys._aid, "left_anti")
-    # Emails compare exactly and a null email clashes with a null one, as in
-    # the store's unique index; stored emails are aggregated per value first.
-    held_emails = R.email_holders(unaffected.select("_id", "email")).select(
-        F.col("email").alias("_held_email"), F.lit(True).alias("_held"))
-    firsts = rebuilt.groupBy("email").agg(F.min("_id").alias("_first"))
-    checked = (
-        rebuilt.join(held_emails, rebuilt.email.eqNullSafe(held_emails._held_email), "left")
-        .join(firsts, rebuilt.email.eqNullSafe(firsts.email), "left").drop(firsts.email)
-    )
-    clash = F.col("_held").isNotNull() | (F.col("_first") < F.col("_id"))
-    checked = checked.withColumn("_clash", clash)
-    written = R.to_stored(checked.where(~F.col("_clash"))).join(
-        replica.select("_id", "segment"), "_id", "left")
-    held = checked.where(F.col("_clash")).select("_id", "email")
-    kept_stored = replica.join(held.select(F.col("_id").alias("_hid")),
-                               replica._id == F.col("_hid"), "left_semi")
-    out = (
-        unaffected.select(*R.STORED_FIELDS)
-        .unionByName(written.select(*R.STORED_FIELDS))
-        .unionByName(kept_stored.select(*R.STORED_FIELDS))
-    )
-    return RunResult(out, held)
+    if retry is not None:
+        affected = affected.select("id").unionByName(retry.select(F.col("_id").alias("id")))
+    plan = plan_rebuild(t.customers, replica, affected)
+    docs = rebuild_documents(t, plan.where("present AND held_by IS NULL"), run_ts)
+    written = R.to_stored(docs, ["segment"])
+    changed = plan.where("held_by IS NULL").select("_id")
+    return RunResult(R.replaced(replica, changed, written), held_back(plan), changed, written)
 
 
 def rerun_comparison(tables: ShopTables, replica: DataFrame, mark: Mark,

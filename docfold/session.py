@@ -41,3 +41,11 @@ def materialize(df: DataFrame) -> DataFrame:
     executor never forces recomputation of nondeterministic steps."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, written to a new folder of shared storage and read back.  Later plans
+    start from its files, whose sizes the optimizer knows."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from docfold import spec
 
 
-def _typed(df: DataFrame, ddl_columns: tuple[tuple[str, str], ...] | str) -> DataFrame:
+def _typed(df: DataFrame, ddl_columns: tuple[tuple[str, str], ...] | str,
+           added: bool = False) -> DataFrame:
+    """The named columns with their types, and with ``added`` also all others."""
     if isinstance(ddl_columns, str):
         cols = [c.strip().split(" ", 1) for c in _split_ddl(ddl_columns)]
     else:
         cols = [list(c) for c in ddl_columns]
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in cols])
+    more = [c for c in df.columns if c not in [name for name, _ in cols]] if added else []
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in cols], *more)
 
 
 def _split_ddl(ddl: str) -> list[str]:
@@ -72,18 +75,21 @@ class ShopTables:
 
 
 def customers_set(df: DataFrame) -> DataFrame:
-    """Customers, one row per id (rows sharing an id are copies)."""
-    return _typed(df, spec.CUSTOMERS.columns).repartition("id").distinct()
+    """Customers, one row per id (rows sharing an id are copies), with any columns that the
+    table has gained."""
+    return _typed(df, spec.CUSTOMERS.columns, added=True).repartition("id").distinct()
 
 
 def orders_set(df: DataFrame) -> DataFrame:
-    """Orders, one row per id (rows sharing an id are copies)."""
-    return _typed(df, spec.ORDERS.columns).repartition("id").distinct()
+    """Orders, one row per id (rows sharing an id are copies), with any columns that the
+    table has gained."""
+    return _typed(df, spec.ORDERS.columns, added=True).repartition("id").distinct()
 
 
 def products_set(df: DataFrame) -> DataFrame:
-    """Products; the id is unique."""
-    return _typed(df, spec.PRODUCTS.columns).distinct()
+    """Products; the id is unique, so unused columns such as the long descriptions are
+    never read."""
+    return _typed(df, spec.PRODUCTS.columns)
 
 
 def lines_set(df: DataFrame) -> DataFrame:

@@ -87,6 +87,11 @@ LINES = TableSpec(
     required=("order_id", "product_id"),
 )
 
+def added_columns(columns: list[str], table: TableSpec) -> list[str]:
+    """Those of ``columns`` that the source table has gained, which documents pass on."""
+    return [c for c in columns if c not in table.column_names and not c.startswith("_")]
+
+
 SOURCE_TABLES = {t.name: t for t in (CUSTOMERS, ORDERS, PRODUCTS, LINES)}
 
 # The stored replica: one document per customer.  Order elements come in two

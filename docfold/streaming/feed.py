@@ -89,7 +89,8 @@ def sync_feed(spark: SparkSession, source: str, tables: ShopTables, store: Repli
               checkpoint: str, files_per_batch: int | None = None,
               file_filter: str | None = None) -> DataFrame:
     """Keep the store's replica current from the feed: each batch rebuilds
-    the documents its messages name from the current tables.  The run time of
+    the documents its messages name from the current tables, and tries those again that
+    the unique-email rule held back before.  The run time of
     a batch is the latest receive time among its messages.  Returns the
     current replica after everything available is consumed."""
 
@@ -103,9 +104,10 @@ def sync_feed(spark: SparkSession, source: str, tables: ShopTables, store: Repli
         run_ts = run_ts_row["t"]
         replica = store.current()
         affected = feed_affected_customers(messages, tables.orders, tables.lines, replica)
-        result = sync.rebuild_run(tables, replica, None, run_ts, affected=affected)
-        version, written = store.write_version(result, run_ts)
-        store.commit(None, run_ts, version, written, batch_id=batch_id, stream=checkpoint)
+        result = sync.rebuild_run(tables, replica, None, run_ts, affected=affected,
+                                  retry=store.held_back())
+        store.commit(None, run_ts, store.write_version(result, run_ts), batch_id=batch_id,
+                     stream=checkpoint)
 
     q = (read_feed(spark, source, files_per_batch, file_filter).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

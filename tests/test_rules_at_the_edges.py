@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docfold.functions.jsontext import json_string
 from docfold.functions.times import iso_text
 from docfold.operators.requests import whole_json
-from docfold.plans.store import ReplicaStore
+from docfold.plans.store import ReplicaStore, Version
 from docfold.spec import FEED_DDL, REPLICA_DDL
 from docfold.streaming import feed
 
@@ -52,7 +52,7 @@ def test_the_last_commit_is_current_whatever_its_start(spark, scratch):
             *[c.split(" ")[0].split(":")[0] if c.split(" ")[0] in ("_id", "id") else
               f"CAST(NULL AS string) AS {c.split(' ')[0]}" for c in ("_id x", "id x", "name x")]
         ).write.parquet(path)
-        store.commit(None, start, path, 1, batch_id=0, stream=stream)
+        store.commit(None, start, Version(path, [path], 1), batch_id=0, stream=stream)
         assert store.batch_committed(0, stream)
     assert [r._id for r in store.current().select("_id").collect()] == [ord("b")]
     assert "_id" in REPLICA_DDL
