@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.functions.times import is_after
@@ -31,14 +31,15 @@ def table_counts(customers: DataFrame, orders: DataFrame, lines: DataFrame,
 
 
 def replay_audit(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare two typed document sets by content hash: counts of 'same',
+    """Compare stored typed documents with fresh ones by content hash (that of the fresh
+    ones is their ``_hash``): counts of 'same',
     'stale', 'missing' (after only), 'extra' (before only) and 'duplicate'
     (an ``_id`` held twice on one side, counted once and nowhere else)."""
-    def side(df: DataFrame, tag: str) -> DataFrame:
-        return df.select("_id", typed_hash(df).alias("h")).groupBy("_id").agg(
+    def side(df: DataFrame, digest: Column, tag: str) -> DataFrame:
+        return df.select("_id", digest.alias("h")).groupBy("_id").agg(
             F.count(F.lit(1)).alias(f"{tag}_n"), F.first("h").alias(f"{tag}_h"))
 
-    j = side(before, "b").join(side(after, "a"), "_id", "full")
+    j = side(before, typed_hash(before), "b").join(side(after, F.col("_hash"), "a"), "_id", "full")
     status = (
         F.when((F.col("b_n") > 1) | (F.col("a_n") > 1), "duplicate")
         .when(F.col("b_n").isNull(), "missing")

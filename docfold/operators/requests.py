@@ -12,6 +12,7 @@ global window.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,10 +49,12 @@ def _kind_ok(key: str, kind: str) -> Column:
 
 def whole_json(payload: str) -> Column:
     """The parsed payload, null when anything but white space follows the value.  The
-    parser stops after one value, so the payload is read as the only item of a list."""
+    parser stops after one value, so the payload is read as the only item of a list, and
+    also as that of an object: text that closes one of them early breaks the other."""
     items = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v": '), F.col(payload), F.lit("}")))
     more = F.try_variant_get(items, "$[1]", "variant")
-    return F.when(more.isNull(), F.try_variant_get(items, "$[0]", "variant"))
+    return F.when(more.isNull() & held.isNotNull(), F.try_variant_get(items, "$[0]", "variant"))
 
 
 def has_key(key: str) -> Column:
@@ -104,6 +107,23 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+def fits_columns() -> Column:
+    """Whether the values of a parsed request fit their columns: text within its length, and
+    a product's name and price given when it is new and never null."""
+    out = F.lit(True)
+    for spec in SOURCE_TABLES.values():
+        fits = F.lit(True)
+        for name, longest in spec.lengths:
+            fits = fits & F.coalesce(F.char_length(value(name, "string")) <= longest, F.lit(True))
+        if spec is PRODUCTS:
+            given = has_key("price") | (F.col("action") == "insert")
+            price = F.coalesce(F.abs(value("price", "decimal(12,2)")) < 10 ** 8, F.lit(False))
+            named = has_key("name") | (F.col("action") == "insert")
+            fits = fits & (~given | price) & (~named | value("name", "string").isNotNull())
+        out = F.when(F.col("table_name") == spec.name, fits).otherwise(out)
+    return out | ~F.col("action").isin("insert", "update")
+
+
 def valid_requests(requests: DataFrame, table: str | None = None,
                    action: str | None = None) -> DataFrame:
     out = parse_requests(requests).where("valid")
@@ -138,18 +158,20 @@ def insert_with_defaults(requests: DataFrame, run_ts: Mark) -> DataFrame:
     return rows.drop("requested_at")
 
 
-def table_max_ids(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def table_max_ids(*tables: tuple[TableSpec, DataFrame]) -> DataFrame:
     """(table_name, _max) of the key-assigning tables."""
-    return customers.select(F.lit(CUSTOMERS.name).alias("table_name"),
-                            F.max("id").alias("_max")).unionByName(
-        orders.select(F.lit(ORDERS.name).alias("table_name"), F.max("id").alias("_max")))
+    parts = [df.select(F.lit(spec.name).alias("table_name"), F.max("id").alias("_max"))
+             for spec, df in tables]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def assign_keys(rows: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+def assign_keys(rows: DataFrame, customers: DataFrame, orders: DataFrame,
+                products: DataFrame | None = None) -> DataFrame:
     """Give rows (request_id, table_name, requested_at) ``id`` = largest id of
     their table + k for the k-th in (requested_at, request_id) order."""
     numbered = number_rows(rows, "table_name", ["requested_at", "request_id"])
-    maxes = F.broadcast(table_max_ids(customers, orders))
+    more = [] if products is None else [(PRODUCTS, products)]
+    maxes = F.broadcast(table_max_ids((CUSTOMERS, customers), (ORDERS, orders), *more))
     return numbered.join(maxes, "table_name").withColumn(
         "id", (F.coalesce(F.col("_max"), F.lit(0)) + F.col("k")).cast("bigint")
     ).drop("_max", "k")
@@ -265,9 +287,11 @@ def insert_verdicts(requests: DataFrame, customers: DataFrame, orders: DataFrame
     and no earlier accepted insert, with name and email within their lengths;
     an order's owner exists (tombstones count) and its status fits; a line's
     order and product exist and the pair is neither stored nor inserted
-    earlier.  Accepted customers and orders get consecutive new keys."""
+    earlier; a product has a name and a price that fit.  Accepted customers, orders and
+    products get consecutive new keys."""
     parsed = parse_requests(requests).where(F.col("action") == "insert")
     valid = parsed.where("valid")
+    p_ok = valid.where((F.col("table_name") == PRODUCTS.name) & fits_columns())
 
     c_rows = insert_rows(valid.where(F.col("table_name") == CUSTOMERS.name), CUSTOMERS, run_ts)
     c_ok = c_rows.where((F.char_length("name") <= 100) & (F.char_length("email") <= 150))
@@ -290,8 +314,9 @@ def insert_verdicts(requests: DataFrame, customers: DataFrame, orders: DataFrame
         c_ok.select("request_id", F.lit(CUSTOMERS.name).alias("table_name"), "requested_at")
         .unionByName(o_ok.select("request_id", F.lit(ORDERS.name).alias("table_name"),
                                  "requested_at"))
+        .unionByName(p_ok.select("request_id", "table_name", "requested_at"))
     )
-    keyed = assign_keys(accepted, customers, orders).select("request_id", "id")
+    keyed = assign_keys(accepted, customers, orders, products).select("request_id", "id")
     ok_ids = accepted.select("request_id").unionByName(l_ok.select("request_id")).withColumn(
         "_ok", F.lit(True))
     out = parsed.select("request_id", "table_name").join(ok_ids, "request_id", "left").join(

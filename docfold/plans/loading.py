@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from docfold.operators import checks
 from docfold.operators import requests as Q
-from docfold.session import materialize
+from docfold.operators.ordered import decide
+from docfold.session import materialize, stored
 from docfold.sources.tables import ShopTables
 from docfold.spec import CUSTOMERS, LINES, ORDERS, PRODUCTS
 
@@ -30,8 +31,10 @@ def new_rows(tables: ShopTables, requests: DataFrame, verdicts: DataFrame,
     accepted = verdicts.where(F.col("verdict") == "accepted").select("request_id", "id")
     cust = Q.insert_rows(parsed.where(F.col("table_name") == CUSTOMERS.name), CUSTOMERS, run_ts)
     orders = Q.insert_rows(parsed.where(F.col("table_name") == ORDERS.name), ORDERS, run_ts)
+    products = Q.insert_rows(parsed.where(F.col("table_name") == PRODUCTS.name), PRODUCTS, run_ts)
     lines = Q.capture_price(requests, tables.products, run_ts)
     return {
+        PRODUCTS.name: products.join(accepted, "request_id").select(*PRODUCTS.column_names),
         CUSTOMERS.name: cust.join(accepted, "request_id").select(*CUSTOMERS.column_names),
         ORDERS.name: orders.join(accepted, "request_id").select(*ORDERS.column_names),
         LINES.name: lines.join(accepted.select("request_id"), "request_id").select(
@@ -96,52 +99,46 @@ def load_inserts(tables: ShopTables, requests: DataFrame, run_ts: Mark,
 
 def apply_changes(tables: ShopTables, requests: DataFrame, run_ts: Mark,
                   out: str) -> DataFrame:
-    """Apply a batch of write requests to the four tables and publish the new
-    tables under ``out``.  Returns one row per request: request_id,
-    table_name, action, outcome ('applied', 'rejected' or 'no_effect') and
-    the row key (the new key for inserts)."""
-    verdicts = materialize(Q.insert_verdicts(requests, tables.customers, tables.orders,
-                                             tables.products, tables.lines, run_ts))
-    rows = new_rows(tables, requests, verdicts, run_ts)
-    specs = {CUSTOMERS.name: (tables.customers, CUSTOMERS),
-             ORDERS.name: (tables.orders, ORDERS),
-             PRODUCTS.name: (tables.products, PRODUCTS)}
+    """Apply a batch of write requests to the four tables, one after the other in the order of
+    (requested_at, request_id), and publish the new tables under ``out``.  Returns one
+    row per request: request_id, table_name, action, outcome ('applied', 'rejected' or
+    'no_effect', see :func:`docfold.operators.ordered.decide`) and the row key (the new
+    key for inserts).  A request that fails changes nothing."""
+    outcomes = stored(decide(tables, requests), "outcomes")
+    applied = outcomes.where("outcome = 'applied'")
+    done = requests.join(applied.select("request_id"), "request_id", "left_semi")
+    inserted = (applied.where((F.col("action") == "insert") & (F.col("table_name") != LINES.name))
+                .join(requests.select("request_id", "requested_at"), "request_id")
+                .select("request_id", "table_name", "requested_at"))
+    keys = stored(Q.assign_keys(inserted, tables.customers, tables.orders, tables.products)
+                  .select("request_id", "id"), "new-keys")
+    inserts = Q.valid_requests(done, action="insert")
+
     changed: dict[str, DataFrame] = {}
-    for name, (df, sp) in specs.items():
-        df = df.select(*sp.column_names)
-        if name in rows:
-            df = df.unionByName(rows[name])
-        df = Q.apply_updates(df, requests, sp, run_ts)
-        changed[name] = Q.soft_delete(df, requests, sp, run_ts)
-    lines = tables.lines.unionByName(rows[LINES.name])
-    purged = Q.cascade_purge(changed[CUSTOMERS.name], changed[ORDERS.name],
-                             changed[PRODUCTS.name], lines, requests)
-    for name in (CUSTOMERS.name, ORDERS.name, PRODUCTS.name):
-        gone = purged.where(F.col("table_name") == name).select(F.col("id").alias("_gone"))
-        changed[name] = changed[name].join(gone, F.col("id") == F.col("_gone"), "left_anti")
-    gone_lines = purged.where(F.col("table_name") == LINES.name).select(
-        F.col("id").alias("order_id"), "product_id")
-    changed[LINES.name] = lines.join(gone_lines, ["order_id", "product_id"], "left_anti")
+    for sp, table in ((CUSTOMERS, tables.customers), (ORDERS, tables.orders),
+                      (PRODUCTS, tables.products)):
+        rows = Q.insert_rows(inserts.where(F.col("table_name") == sp.name), sp, run_ts)
+        df = table.select(*sp.column_names).unionByName(
+            rows.join(keys, "request_id").select(*sp.column_names))
+        df = Q.soft_delete(Q.apply_updates(df, done, sp, run_ts), done, sp, run_ts)
+        gone = applied.where((F.col("action") == "purge") & (F.col("table_name") == sp.name))
+        changed[sp.name] = df.join(gone.select(F.col("row_id").alias("id")), "id", "left_anti")
+    # No request moves an order to a purged customer, so an order whose last owner is purged
+    # goes with it; an order moved away before that stays.
+    purged = applied.where((F.col("action") == "purge") & (F.col("table_name") == CUSTOMERS.name))
+    changed[ORDERS.name] = changed[ORDERS.name].join(
+        purged.select(F.col("row_id").alias("customer_id")), "customer_id", "left_anti").select(
+        *ORDERS.column_names)
+    lines = Q.insert_rows(inserts.where(F.col("table_name") == LINES.name), LINES, run_ts).drop(
+        "price_at_time").join(applied.select("request_id", "price_at_time"), "request_id")
+    lines = tables.lines.unionByName(lines.select(*LINES.column_names))
+    # Lines of unknown orders and products were there before; only those of purged ones go.
+    for key, sp, table in (("order_id", ORDERS, tables.orders), ("product_id", PRODUCTS, tables.products)):
+        left = changed[sp.name].select("id")
+        gone = table.select("id").join(left, "id", "left_anti")
+        lines = lines.join(gone.select(F.col("id").alias(key)), key, "left_anti")
+    changed[LINES.name] = lines.select(*LINES.column_names)
     for name, df in changed.items():
         df.write.parquet(f"{out}/{name}")
-
-    parsed = Q.parse_requests(requests)
-    known = (tables.customers.select(F.lit(CUSTOMERS.name).alias("_t"), F.col("id").alias("_k"))
-             .unionByName(tables.orders.select(F.lit(ORDERS.name).alias("_t"),
-                                               F.col("id").alias("_k")))
-             .unionByName(tables.products.select(F.lit(PRODUCTS.name).alias("_t"),
-                                                 F.col("id").alias("_k"))))
-    j = parsed.join(known, (parsed.table_name == known._t) & (parsed.row_id == known._k), "left")
-    j = j.join(verdicts.select("request_id", F.col("verdict").alias("_verdict"),
-                               F.col("id").alias("_new_id")), "request_id", "left")
-    keyed = F.col("table_name").isin(CUSTOMERS.name, ORDERS.name, PRODUCTS.name)
-    outcome = (
-        F.when(~F.col("valid"), "rejected")
-        .when(F.col("action") == "insert",
-              F.when(F.col("_verdict") == "accepted", "applied").otherwise("rejected"))
-        .when(~keyed, "rejected")
-        .when(F.col("_k").isNull(), "no_effect")
-        .otherwise("applied")
-    )
-    return j.select("request_id", "table_name", "action", outcome.alias("outcome"),
-                    F.coalesce(F.col("_new_id"), F.col("row_id")).alias("id"))
+    return outcomes.join(keys, "request_id", "left").select(
+        "request_id", "table_name", "action", "outcome", F.coalesce("id", "row_id").alias("id"))

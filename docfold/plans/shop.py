@@ -644,6 +644,6 @@ def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, ws)
     root = work_folder(spark, "feed-sync")
     source, name = streams.feed_files(spark, folder, FEED)
-    out = streams.sync_feed(spark, source, ws.tables, store, f"{root}/checkpoint",
-                            file_filter=name)
+    out = streams.sync_feed(spark, source, lambda: _ws(spark, folder).tables, store,
+                            f"{root}/checkpoint", file_filter=name)
     return _stored_output(out)

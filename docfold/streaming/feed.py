@@ -17,6 +17,8 @@ losing or repeating batches:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,14 +87,16 @@ def count_feed(spark: SparkSession, source: str, out: str, checkpoint: str,
         "table_name", "op", F.col("n").cast("bigint").alias("n"))
 
 
-def sync_feed(spark: SparkSession, source: str, tables: ShopTables, store: ReplicaStore,
-              checkpoint: str, files_per_batch: int | None = None,
-              file_filter: str | None = None) -> DataFrame:
+def sync_feed(spark: SparkSession, source: str, load_tables: Callable[[], ShopTables],
+              store: ReplicaStore, checkpoint: str, files_per_batch: int | None = None,
+              file_filter: str | None = None, interval: str | None = None) -> DataFrame:
     """Keep the store's replica current from the feed: each batch rebuilds
     the documents its messages name from the current tables, and tries those again that
-    the unique-email rule held back before.  The run time of
-    a batch is the latest receive time among its messages.  Returns the
-    current replica after everything available is consumed."""
+    the unique-email rule held back before.  Every batch
+    reads the source tables anew through ``load_tables``.  The run time of a batch is the
+    latest receive time among its messages.  Returns the current replica after
+    everything available is consumed; with an ``interval`` such as ``5 minutes`` the
+    stream goes on with a batch at each of them until it is stopped."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if store.batch_committed(batch_id, checkpoint):
@@ -102,14 +106,15 @@ def sync_feed(spark: SparkSession, source: str, tables: ShopTables, store: Repli
         if run_ts_row["t"] is None:
             return
         run_ts = run_ts_row["t"]
-        replica = store.current()
+        replica, tables = store.current(), load_tables()
         affected = feed_affected_customers(messages, tables.orders, tables.lines, replica)
         result = sync.rebuild_run(tables, replica, None, run_ts, affected=affected,
                                   retry=store.held_back())
         store.commit(None, run_ts, store.write_version(result, run_ts), batch_id=batch_id,
                      stream=checkpoint)
 
+    due = {"processingTime": interval} if interval else {"availableNow": True}
     q = (read_feed(spark, source, files_per_batch, file_filter).writeStream.foreachBatch(apply)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+         .option("checkpointLocation", checkpoint).trigger(**due).start())
     _finish(q)
     return store.current()
