@@ -53,7 +53,8 @@ def delta_run(tables: ShopTables, replica: DataFrame, mark: Mark, run_ts: Mark)
     t = tables
     docs = incoming_documents(
         nest.merge_order_deltas(t.customers, t.orders, t.lines, t.products, mark), run_ts)
-    verdicts = R.quarantine_unique(replica, docs)
+    # Both the replica and the report of what was held back are made from these.
+    verdicts = stored(R.quarantine_unique(replica, docs), "verdicts")
     accepted = verdicts.where(F.col("verdict") == "accepted").drop("verdict")
     rejected = verdicts.where(F.col("verdict") == "rejected")
     out = R.upsert_documents(replica, R.to_stored(accepted))
