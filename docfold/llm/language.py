@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from docfold.llm.texts import text_udf
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORD = re.compile(r"[^\W\d_]+")
 
-# Labelled documents per language that its dictionary is made of, and how many
-# characters each gives at most.
-SAMPLE_ROWS, SAMPLE_CHARS = 120, 1_000
+# Labelled documents per language that its dictionary is made of, at most.
+SAMPLE_ROWS = 200
 LEVEL = 6
 # Bytes compressed at once: in longer pieces the text itself outweighs the dictionary.
 PIECE = 2_000
@@ -33,29 +32,43 @@ LEAST_MARGIN = 0.01
 SCORE_WIDTH = 0.02
 
 
+def letters(text: str) -> str:
+    """All words of the text in lower case, without digits, number signs and marks, which
+    say nothing about the language."""
+    return " ".join(w for w in WORD.findall(text.lower()) if any(map(str.isalpha, w)))
+
+
 def sample_languages(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                     lang: str = "lang") -> dict[str, bytes]:
-    """Raw dictionary content by language, from the documents of each that come
-    first by the hash of their key.  Rows without text or language are left out."""
-    first = Window.partitionBy("lang").orderBy("h", "text")
-    rows = (docs.where(F.col(lang).isNotNull() & (F.trim(text) != ""))
-            .select(F.col(lang).cast("string").alias("lang"), F.xxhash64(key).alias("h"),
-                    F.substring(text, 1, SAMPLE_CHARS).alias("text"))
-            .withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_ROWS))
-    found: dict[str, list[str]] = {}
-    for r in rows.orderBy("lang", "n").collect():
-        found.setdefault(r.lang, []).append(r.text.lower())
-    return {name: "\n".join(parts).encode() for name, parts in found.items()}
+                     lang: str = "lang", rows: int = SAMPLE_ROWS) -> dict[str, bytes]:
+    """Raw dictionary content by language, the most common one first: the whole texts of
+    the ``rows`` documents of each that come first by the hash of their key.  Rows without
+    text or language are left out; of equal texts of a language only one counts."""
+    known = docs.where(F.col(lang).isNotNull() & (F.trim(text) != "")).select(
+        F.col(lang).cast("string").alias("lang"), F.xxhash64(key).alias("h"),
+        F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
+    # Only hashes are ranked; the texts of the chosen rows are fetched afterwards.
+    first = Window.partitionBy("lang").orderBy("h", "copy")
+    chosen = (known.groupBy("lang", "copy").agg(F.min("h").alias("h"))
+              .withColumn("n", F.row_number().over(first)).where(F.col("n") <= rows))
+    found: dict[str, dict[int, str]] = {}
+    for r in (known.join(F.broadcast(chosen), ["lang", "copy", "h"])
+              .select("lang", "n", "text").toLocalIterator()):
+        found.setdefault(r.lang, {})[r.n] = letters(r.text)
+    common = (docs.groupBy(F.col(lang).cast("string").alias("lang")).count()
+              .orderBy(F.desc("count"), "lang"))
+    return {r.lang: "\n".join(t for _, t in sorted(found[r.lang].items())).encode()
+            for r in common.collect() if r.lang in found}
 
 
 def identify_language(samples: dict[str, bytes]):
     """Column function from a text to a struct: ``lang`` is the language that
     compresses it best, ``score`` says from 0 to 1 how clearly, and ``certain`` is
     false where the margin is narrow.  A text that is null or has no letter is
-    ``und`` with score 0; so is every text when there are no languages."""
+    ``und`` with score 0; so is every text when there are no languages.  Where languages
+    compress a text equally well the first of them is given.  Repeated rows get equal results."""
 
     def start():
-        names = sorted(samples)
+        names = list(samples)
         packers = []
         for name in names:
             content = zstandard.ZstdCompressionDict(samples[name],
@@ -66,10 +79,9 @@ def identify_language(samples: dict[str, bytes]):
                 write_dict_id=False))
 
         def identify(text: str | None) -> tuple[str, float, bool]:
-            if not names or not text or not LETTER.search(text):
+            body = letters(text or "").encode()
+            if not names or not body:
                 return UNKNOWN, 0.0, False
-            # Words that the text repeats would be cheap in any language.
-            body = " ".join(dict.fromkeys(text.lower().split())).encode()
             pieces = [body[at:at + PIECE] for at in range(0, len(body), PIECE)]
             sizes = np.array([sum(len(p.compress(x)) for x in pieces) for p in packers], float)
             best = int(sizes.argmin())

@@ -37,7 +37,9 @@ SECRET = re.compile(r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[0-9a-zA-Z]{12,}"
                     r"|(?<=token = \")[0-9a-zA-Z]{16,}")
 
 # Documents that the random field is trained on, at most, and words in a segment.
-SAMPLE_ROWS, MOST_WORDS = 20_000, 4
+SAMPLE_ROWS, MOST_WORDS = 20_000, 6
+# Words that it learns from at a time.
+STRETCH = 8
 ISLANDS, ROUNDS, RATE = 1_500, 8, 0.2
 # How much better than no entity an added segment must score.
 LEAST_GAIN = 2.0
@@ -109,9 +111,9 @@ def islands(text: str) -> list[list[tuple[int, int]]]:
 def features(text: str, start: int, end: int, count: int) -> list[int]:
     """Numbers of the properties that a candidate segment has as a whole."""
     s = text[start:end]
-    digits = re.sub(r"[^0-9]", "", s[:80])
+    digits = re.sub(r"[^0-9]", "", s)
     n, name = len(digits), text[max(0, start - 12):start].lower()
-    plain = re.fullmatch(r"[+ ().0-9-]+", s[:200]) is not None
+    plain = re.fullmatch(r"[+ ().0-9-]+", s) is not None
     mixed = len(s) >= 12 and s.isalnum() and not s.isdigit() and n >= 2
     tests = [True, count == 1, count == 2, count == 3, count > 3, n == 0, 0 < n < 7, 7 <= n < 10,
              10 <= n <= 11, 12 <= n <= 13, 14 <= n <= 19, n > 19, plain, plain and s[0] in "+(",
@@ -120,11 +122,11 @@ def features(text: str, start: int, end: int, count: int) -> list[int]:
              plain and s.count(".") == 3 and 4 <= n <= 12, "@" in s and "." in s.partition("@")[2],
              "@" in s, mixed, mixed and s.isupper(), mixed and len(s) >= 32,
              re.search(r"(token|password|secret|key)\W*$", name) is not None, " " in s,
-             len(s) > 60]
+             len(s) > 60, plain and re.fullmatch(r"0[0-9](?:[ .-][0-9]{2}){4}", s) is not None]
     return [k for k, t in enumerate(tests) if t]
 
 
-WIDTH = 25
+WIDTH = 26
 
 
 class SemiMarkovField:
@@ -199,7 +201,8 @@ def _rewritten(text: str, kind: int, draw: random.Random) -> str:
     digits = re.sub(r"[^0-9]", "", text)
     if kind == 3 and len(digits) == 11:
         a, b, c = digits[1:4], digits[4:7], digits[7:]
-        return draw.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}"])
+        pairs = draw.choice(" .-").join(["0" + digits[2], *(digits[k:k + 2] for k in range(3, 11, 2))])
+        return draw.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", pairs])
     if kind == 2 and len(digits) == 16:
         return draw.choice([" ", "-", "."]).join(digits[k:k + 4] for k in range(0, 16, 4))
     return text
@@ -215,10 +218,10 @@ def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for t in texts:
             t, own = t or "", []
             for words in islands(t):
-                if len(words) <= 8:
-                    a, b = words[0][0], words[-1][1]
+                for at in range(0, len(words), STRETCH):
+                    a, b = words[at][0], words[min(at + STRETCH, len(words)) - 1][1]
                     own.append(t[max(0, a - 12):b + 2])
-            out.append(own[:20])
+            out.append(own)
         return pd.DataFrame({"found": out})
 
     chosen = docs.select(F.col(key).alias("k")).orderBy(F.xxhash64("k"), "k").limit(rows).distinct()

@@ -16,19 +16,27 @@ from pyspark.sql import functions as F
 from docfold.llm.texts import labelled_sample, text_udf
 
 PASSAGE = 1_000
-# Labelled documents that the model is trained on, and passages of each, at most.
-SAMPLE_ROWS, SAMPLE_PASSAGES = 6_000, 12
+# Labelled documents that the model is trained on, at most.
+SAMPLE_ROWS = 6_000
 HIDDEN, GATES = 16, 8
 STEPS, BATCH, RATE = 1_500, 128, 0.01
 
 # Kinds of characters a passage is described by; all others are of one more kind.
 KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\t\r",
          ".", ",", "!?", ";:", "|", "#*$%&<>", "\"'()[]{}", "-_/=+@~^\\`"]
-_KIND = np.full(256, len(KINDS))
-for _k, _chars in enumerate(KINDS):
-    _KIND[[ord(c) for c in _chars]] = _k
-# Accented Latin letters count as letters.
-_KIND[0xC0:0xDF], _KIND[0xDF:] = 1, 0
+
+
+def _kind(char: str) -> int:
+    """The kind of a character: letters, digits and spaces of every script are alike."""
+    for k, chars in enumerate(KINDS):
+        if char in chars:
+            return k
+    tests = [char.isalpha() and not char.isupper(), char.isupper(), char.isdecimal(), char.isspace()]
+    return tests.index(True) if True in tests else len(KINDS)
+
+
+# By code point; those above the basic plane, mostly pictures, are of the last kind.
+_KIND = np.array([*map(_kind, map(chr, range(0xFFFF))), len(KINDS)])
 WIDTH = len(KINDS) + 5
 
 
@@ -37,7 +45,7 @@ def encode_passages(text: str | None) -> np.ndarray:
     without characters has one passage of zeros."""
     text = text or ""
     n = max(1, -(-len(text) // PASSAGE))
-    codes = np.frombuffer(text.encode("latin-1", "replace"), np.uint8)
+    codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 0xFFFF)
     place = np.arange(len(codes)) // PASSAGE
     counts = np.bincount(place * (len(KINDS) + 1) + _KIND[codes], minlength=n * (len(KINDS) + 1))
     size = np.maximum(np.bincount(place, minlength=n), 1)[:, None]
@@ -62,50 +70,48 @@ class AttentionModel:
                   "weigh": draw.normal(0, 0.3, GATES),
                   "judge": np.zeros(HIDDEN + 1)}
 
-    def _forward(self, x: np.ndarray, there: np.ndarray) -> dict[str, np.ndarray]:
-        """``x``: documents, passages, numbers; ``there``: which passages are real."""
+    def _forward(self, x: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
+        """``x``: the passages of all documents, one after the other; ``first``: where the
+        passages of each document start."""
         w = self.w
-        x = np.concatenate([x, np.ones((*x.shape[:2], 1))], axis=2)
+        owner = np.repeat(np.arange(len(first)), np.diff(first, append=len(x)))
+        x = np.hstack([x, np.ones((len(x), 1))])
         h = np.tanh(x @ w["encode"])
         value, gate = np.tanh(h @ w["value"]), 1 / (1 + np.exp(-(h @ w["gate"])))
-        raw = np.where(there, value * gate @ w["weigh"], -np.inf)
-        share = np.exp(raw - raw.max(axis=1, keepdims=True))
-        share /= share.sum(axis=1, keepdims=True)
-        mean = np.einsum("dp,dph->dh", share, h)
+        raw = value * gate @ w["weigh"]
+        share = np.exp(raw - np.maximum.reduceat(raw, first)[owner])
+        share /= np.add.reduceat(share, first)[owner]
+        mean = np.add.reduceat(share[:, None] * h, first)
         logit = mean @ w["judge"][:-1] + w["judge"][-1]
         return {"x": x, "h": h, "value": value, "gate": gate, "share": share, "mean": mean,
-                "score": 1 / (1 + np.exp(-np.clip(logit, -30, 30)))}
+                "owner": owner, "score": 1 / (1 + np.exp(-np.clip(logit, -30, 30)))}
 
-    def _gradients(self, x: np.ndarray, there: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-        w, f = self.w, self._forward(x, there)
+    def _gradients(self, x: np.ndarray, first: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+        w, f = self.w, self._forward(x, first)
         off = (f["score"] - y) / len(y)
-        d_mean = off[:, None] * w["judge"][:-1]
-        d_share = np.einsum("dh,dph->dp", d_mean, f["h"])
-        d_raw = f["share"] * (d_share - (f["share"] * d_share).sum(axis=1, keepdims=True))
-        d_both = d_raw[..., None] * w["weigh"]
+        d_mean = (off[:, None] * w["judge"][:-1])[f["owner"]]
+        d_share = (d_mean * f["h"]).sum(axis=1)
+        d_raw = f["share"] * (d_share - np.add.reduceat(f["share"] * d_share, first)[f["owner"]])
+        d_both = d_raw[:, None] * w["weigh"]
         d_value = d_both * f["gate"] * (1 - f["value"] ** 2)
         d_gate = d_both * f["value"] * f["gate"] * (1 - f["gate"])
-        d_h = (f["share"][..., None] * d_mean[:, None]
+        d_h = (f["share"][:, None] * d_mean
                + d_value @ w["value"].T + d_gate @ w["gate"].T) * (1 - f["h"] ** 2)
-        return {"encode": np.einsum("dpi,dph->ih", f["x"], d_h),
-                "value": np.einsum("dph,dpg->hg", f["h"], d_value),
-                "gate": np.einsum("dph,dpg->hg", f["h"], d_gate),
-                "weigh": np.einsum("dp,dpg->g", d_raw, f["value"] * f["gate"]),
+        return {"encode": f["x"].T @ d_h, "value": f["h"].T @ d_value, "gate": f["h"].T @ d_gate,
+                "weigh": d_raw @ (f["value"] * f["gate"]),
                 "judge": np.append(off @ f["mean"], off.sum())}
 
     def fit(self, documents: list[np.ndarray], y: np.ndarray, seed: int = 5) -> AttentionModel:
         """Adam steps on random batches of documents."""
         draw = np.random.default_rng(seed)
-        most = max(map(len, documents))
-        x, there = np.zeros((len(documents), most, WIDTH)), np.zeros((len(documents), most), bool)
-        for k, passages in enumerate(documents):
-            x[k, :len(passages)], there[k, :len(passages)] = passages, True
         slow = {k: np.zeros_like(v) for k, v in self.w.items()}
         spread = {k: np.zeros_like(v) for k, v in self.w.items()}
         for step in range(1, STEPS + 1):
             pick = draw.integers(0, len(documents), BATCH)
             rate = RATE * (1 - step / (STEPS + 1))
-            for k, g in self._gradients(x[pick], there[pick], y[pick]).items():
+            held = [documents[k] for k in pick]
+            first = np.cumsum([0, *map(len, held[:-1])])
+            for k, g in self._gradients(np.concatenate(held), first, y[pick]).items():
                 g = g + 1e-5 * self.w[k]
                 slow[k] = 0.9 * slow[k] + 0.1 * g
                 spread[k] = 0.99 * spread[k] + 0.01 * g * g
@@ -115,21 +121,16 @@ class AttentionModel:
 
     def score(self, passages: np.ndarray) -> float:
         """The chance that a document with these passages is good."""
-        return float(self._forward(passages[None], np.ones((1, len(passages)), bool))["score"][0])
+        return float(self._forward(passages, np.zeros(1, int))["score"][0])
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                       label: str = "quality", rows: int = SAMPLE_ROWS) -> AttentionModel:
-    """A model from at most ``rows`` labelled documents; of a longer one, evenly
-    spaced passages are learned from.  Without labels every score is 0.5."""
+    """A model from at most ``rows`` labelled documents, with all their passages.
+    Without labels every score is 0.5."""
 
     def encode(texts: list[str | None]) -> pd.DataFrame:
-        out = []
-        for t in texts:
-            x = encode_passages(t)
-            pick = np.unique(np.linspace(0, len(x) - 1, SAMPLE_PASSAGES).astype(int))
-            out.append(x[pick].astype(np.float32).ravel())
-        return pd.DataFrame({"x": out})
+        return pd.DataFrame({"x": [encode_passages(t).astype(np.float32).ravel() for t in texts]})
 
     column = text_udf("x array<float>", lambda: encode)
     found = (labelled_sample(docs, labels, label, rows, key, text)

@@ -1,11 +1,12 @@
 """Toxicity by weak supervision.
 
-Words and word beginnings that are typical of toxic documents make up a number of
-small lexicons, each a voter that fires when a text holds one of its entries.  A
+Two sorts of voters look at every text.  Fixed ones look for insults in each of four
+languages, threats, dismissals and insults addressed to the reader.  Others are small
+lexicons of words and word beginnings that are typical of labelled toxic documents.  A
 generative model of all documents' votes estimates how often each voter fires on
 toxic and on other documents, without seeing labels; voters that fire together
 more often than that explains are modelled jointly.  Its posterior labels train a
-linear classifier on the single entries, which gives the scores.
+linear classifier on the single entries and fixed voters, which gives the scores.
 """
 
 from __future__ import annotations
@@ -29,12 +30,28 @@ STEMS = (4, 5)
 # Labelled documents that entries are mined from, and documents that the classifier
 # is trained on, at most.
 SAMPLE_ROWS, TRAIN_ROWS = 12_000, 20_000
-# Entries kept, how many toxic documents must hold one, and how many times as often
-# it must occur in them as in others.
-MOST_ENTRIES, LEAST_HOLDERS, LEAST_LIFT = 4_000, 3, 40.0
+# How many toxic documents must hold an entry, and how many times as often it must occur
+# in them as in others.
+LEAST_HOLDERS, LEAST_LIFT = 3, 40.0
+# Insults by language.
+INSULTS = {
+    "en": "bastard crap dumb dumbass filthy freak idiot idiotic imbecile jerk loser moron pathetic scum stupid trash worthless",
+    "de": "abschaum arschloch bastard blöd blödmann depp dreckskerl dumm dummkopf idiot schwachkopf trottel versager",
+    "fr": "abruti connard conne crétin débile idiot idiote imbécile minable ordure raclure salaud stupide",
+    "es": "asqueroso basura cabrón escoria estúpida estúpido idiota imbécil inútil pendejo perdedor tonto",
+}
+_ANY = "|".join(sorted({w for found in INSULTS.values() for w in found.split()}))
+# Fixed voters, held against the text in lower case.
+PATTERNS = [re.compile(p) for p in (
+    *(rf"\b(?:{found.replace(' ', '|')})s?\b" for found in INSULTS.values()),
+    r"\b(?:kill|hurt|beat|destroy) (?:you|yourself|them all)\b|\bgo die\b|\bhope you die\b",
+    r"\b(?:shut up|get lost|go to hell|screw you|halt die klappe|ferme-la|ta gueule|cállate)\b",
+    rf"\b(?:you|you're|du|ihr|tu|vous|tú|eres)\b(?: \w+){{0,3}} (?:{_ANY})s?\b",
+)]
 # Voters for whole words and for the beginnings of each length.
 WORD_VOTERS, STEM_VOTERS = 4, 2
-VOTERS = WORD_VOTERS + STEM_VOTERS * len(STEMS)
+LEXICONS = WORD_VOTERS + STEM_VOTERS * len(STEMS)
+VOTERS = LEXICONS + len(PATTERNS)
 
 
 def entries_of(text: str | None) -> set[str]:
@@ -43,12 +60,18 @@ def entries_of(text: str | None) -> set[str]:
     return found.union(*({f"{n}:{w[:n]}" for w in found if len(w) > n} for n in STEMS))
 
 
+def matching_patterns(text: str | None) -> list[int]:
+    """Numbers of the fixed voters that fire."""
+    text = (text or "").lower()
+    return [k for k, p in enumerate(PATTERNS) if p.search(text)]
+
+
 def mine_entries(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
                  rows: int = SAMPLE_ROWS) -> list[str]:
     """Entries far more common in labelled toxic documents than in others.
 
-    Of documents that share the line with the smallest hash only one counts, so
-    copies of a toxic document don't make all its words look toxic."""
+    Of documents with the same text only one counts, so copies of a toxic document
+    don't make all its words look toxic."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (Counter(), Counter())
@@ -63,8 +86,7 @@ def mine_entries(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
                      pa.array(list(counts.values()), pa.int64())], ["entry", "toxic", "n"])
 
     sample = (labelled_sample(docs, labels, label, rows, key, text).where(F.col("text").isNotNull())
-              .withColumn("line", F.expr("array_min(transform(split(text, '\\n'), x -> xxhash64(x)))"))
-              .dropDuplicates(["line"]))
+              .withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy"]))
     counts = (sample.select("text", (F.col("label") == 1).cast("int").alias("toxic"))
               .mapInArrow(count, "entry string, toxic int, n long").groupBy("entry")
               .agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
@@ -77,7 +99,7 @@ def mine_entries(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
             / ((F.col("other") + 0.5) / (total.other + 1)))
     best = (counts.where((F.col("entry") != "") & (F.col("toxic") >= LEAST_HOLDERS)
                          & (lift >= LEAST_LIFT))
-            .orderBy(F.desc("toxic"), "entry").limit(MOST_ENTRIES))
+            .orderBy(F.desc("toxic"), "entry"))
     return [r.entry for r in best.collect()]
 
 
@@ -179,8 +201,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
         known = place.keys()
 
         def look(doc, body):
-            held = sorted(place[e] for e in entries_of(body) & known)
-            return [(doc, held, sum({1 << int(voter[k]) for k in held}))]
+            held, fixed = sorted(place[e] for e in entries_of(body) & known), matching_patterns(body)
+            votes = {int(voter[k]) for k in held} | {LEXICONS + k for k in fixed}
+            return [(doc, [*held, *(len(place) + k for k in fixed)], sum(1 << v for v in votes))]
         return look
 
     def votes(patterns: pd.Series) -> np.ndarray:
@@ -196,7 +219,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
     train = (hits.select("held", "pattern", F.xxhash64("doc").alias("h"))
              .orderBy("h", "pattern").limit(TRAIN_ROWS).toPandas())
     weights, bias = fit_linear([np.asarray(h, np.int64) for h in train["held"]],
-                               model.posterior(votes(train["pattern"])), len(entries))
+                               model.posterior(votes(train["pattern"])), len(entries) + len(PATTERNS))
 
     @F.pandas_udf("double")
     def judge(held: pd.Series) -> pd.Series:

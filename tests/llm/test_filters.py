@@ -31,6 +31,37 @@ def test_leaks_are_found_in_any_order(spark):
     assert decontaminate.drop_leaks(table(spark, []), bench).count() == 0
 
 
+def slow_tiles(text, item, least):
+    """Greedy string tiling by trying every pair of places."""
+    used, own, tiles = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(text)):
+            for b in range(len(item)):
+                n = 0
+                while (a + n < len(text) and b + n < len(item) and text[a + n] == item[b + n]
+                       and a + n not in used and b + n not in own):
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < least:
+            return tiles
+        used |= set(range(a, a + n))
+        own |= set(range(b, b + n))
+        tiles.append((a, b, n))
+
+
+def test_tiles_match_brute_force():
+    draw = random.Random(9)
+    for _ in range(300):
+        item, text = (draw.choices("abc", k=draw.randint(2, 14)) for _ in range(2))
+        text += draw.choices("abx", k=3) + item[5:] + item[:5]
+        found = decontaminate.Index([("x", item)], 2).search(" ".join(text), 0.0)
+        want = slow_tiles(text, item, 2)
+        got = [(t["start"], t["item_start"], t["words"]) for f in found for t in f["tiles"]]
+        assert got == sorted(want)
+
+
 def slow_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     grams = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
@@ -82,18 +113,30 @@ def test_models_without_labels_or_rows(spark):
     assert table(spark, []).select(judge(F.col("text"))).count() == 0
 
 
+def test_letters_of_all_scripts_count_alike():
+    encode = quality_model.encode_passages
+    assert np.array_equal(encode("Мир труд 12, да?"), encode("Mir trud 12, da?"))
+    assert np.array_equal(encode("λόγος ٣"), encode("logos 3"))
+    assert len(encode("x" * 2001)) == 3 and not encode(None).any()
+    # Each passage is encoded by itself.
+    text = "".join(random.Random(8).choices("ab Я漢.#\n😀", k=2500))
+    alone = [encode(text[at:at + 1000]) for at in range(0, 2500, 1000)]
+    assert np.allclose(encode(text), np.vstack(alone))
+
+
 def test_attention_gradients():
     draw = np.random.default_rng(1)
     model = quality_model.AttentionModel()
     model.w["judge"] = draw.normal(size=model.w["judge"].shape)
-    x, y = draw.normal(size=(3, 4, quality_model.WIDTH)), np.array([1.0, 0, 1])
-    there = np.array([[1, 1, 1, 1], [1, 0, 0, 0], [1, 1, 0, 0]], bool)
+    # Three documents of four, one and two passages.
+    x, y = draw.normal(size=(7, quality_model.WIDTH)), np.array([1.0, 0, 1])
+    first = np.array([0, 4, 5])
 
     def loss():
-        p = model._forward(x, there)["score"]
+        p = model._forward(x, first)["score"]
         return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
 
-    for name, g in model._gradients(x, there, y).items():
+    for name, g in model._gradients(x, first, y).items():
         at = tuple(0 for _ in g.shape)
         model.w[name][at] += 1e-5
         up = loss()
@@ -119,6 +162,30 @@ def test_held_out_toxic_documents(spark):
     assert all(got[k] < 0.3 for k in range(300, docs.count()))
 
 
+def test_label_model_finds_how_good_voters_are():
+    draw = np.random.default_rng(2)
+    toxic = draw.random(20_000) < 0.1
+    hit, slip = np.array([0.9, 0.8, 0.7, 0.6, 0.5]), np.array([0.01, 0.02, 0.05, 0.01, 0.03])
+    votes = (draw.random((len(toxic), 5)) < np.where(toxic[:, None], hit, slip)).astype(int)
+    # A voter that repeats another one must not count as more evidence.
+    votes = np.hstack([votes, votes[:, 2:3]])
+    seen, weight = np.unique(votes, axis=0, return_counts=True)
+    model = toxicity.LabelModel(seen, weight.astype(float))
+    assert any({2, 5} <= set(g) for g in model.groups)
+    assert abs(model.prior - 0.1) < 0.02
+    odds = np.log([0.9, 0.1]) + np.stack([
+        np.log(np.where(seen[:, :5], p, 1 - p)).sum(axis=1) for p in (slip, hit)], axis=1)
+    true = 1 / (1 + np.exp(odds[:, 0] - odds[:, 1]))
+    assert np.average(np.abs(model.posterior(seen) - true), weights=weight) < 0.02
+
+
+def test_fixed_voters():
+    # Made-up insults and threats.
+    fire = toxicity.matching_patterns
+    assert fire("You are such an IDIOT") and fire("Du Trottel!") and fire("Shut up.")
+    assert not fire("The idiom of a wise man") and not fire(None) and not fire("")
+
+
 def test_languages(spark):
     draw = random.Random(5)
     tongues = {"aa": ["ka", "ro", "mi"], "bb": ["sul", "ven", "dor"], "cc": ["pif", "lug", "hys"]}
@@ -130,6 +197,13 @@ def test_languages(spark):
     got = {r.doc_id: r.r for r in docs.select("doc_id", find(F.col("text")).alias("r")).collect()}
     assert all(got[k].lang == t and got[k].certain for k, _, t in rows)
     assert {got[k].lang for k in (90, 91, 92)} == {"und"}
+    # Number signs are no letters; what only stands at the end of a long text counts too.
+    late = f"{'12 % ' * 5000}{rows[1][1]}"
+    more = table(spark, ["½ ² ① 7", late, late, *odd_texts(draw)[:3]])
+    assert [r.r.lang for r in more.orderBy("doc_id").select(find(F.col("text")).alias("r")).collect()
+            ] == ["und", "bb", "bb", "und", "und", "und"]
+    assert language.sample_languages(docs.limit(0)) == {}
+    assert table(spark, []).select(find(F.col("text"))).count() == 0
     even = language.identify_language({"aa": b"same text", "bb": b"same text"})
     assert not docs.select(even(F.col("text")).alias("r")).where("r.certain").count()
 
@@ -169,6 +243,10 @@ def test_random_field_adds_other_forms(spark):
     text = "Call 212-555-0199 now. Version 3.0 has password=0a1b2c3d4e5f6a7b8c here."
     assert [(personal_data.KINDS[y], text[a:b]) for a, y, b in personal_data.all_spans(text, field)[1]
             ] == [("phone", "212-555-0199"), ("secret", "0a1b2c3d4e5f6a7b8c")]
+    # A made-up number in five groups of two digits.
+    text = "Appelez le 06 12 34 56 78 demain."
+    assert [(personal_data.KINDS[y], text[a:b]) for a, y, b in personal_data.all_spans(text, field)[1]
+            ] == [("phone", "06 12 34 56 78")]
     found = docs.select("doc_id", personal_data.find_personal_data(field)(F.col("text")).alias("r"))
     assert found.where("r.n_phone = 1").count() == 200
     assert found.where("doc_id >= 200 AND r.spans != ''").count() == 0
