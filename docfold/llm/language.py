@@ -22,6 +22,8 @@ WORD = re.compile(r"[^\W\d_]+")
 
 # Labelled documents per language that its dictionary is made of, at most.
 SAMPLE_ROWS = 200
+# Steps in which the share of texts to choose from is set.
+SHARES = 1 << 40
 LEVEL = 6
 # Bytes compressed at once: in longer pieces the text itself outweighs the dictionary.
 PIECE = 2_000
@@ -41,21 +43,24 @@ def letters(text: str) -> str:
 def sample_languages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      lang: str = "lang", rows: int = SAMPLE_ROWS) -> dict[str, bytes]:
     """Raw dictionary content by language, the most common one first: the whole texts of
-    the ``rows`` documents of each that come first by the hash of their key.  Rows without
+    at most ``rows`` documents of each, chosen by the hashes of text and key.  Rows without
     text or language are left out; of equal texts of a language only one counts."""
+    common = (docs.groupBy(F.col(lang).cast("string").alias("lang")).count()
+              .orderBy(F.desc("count"), "lang"))
     known = docs.where(F.col(lang).isNotNull() & (F.trim(text) != "")).select(
         F.col(lang).cast("string").alias("lang"), F.xxhash64(key).alias("h"),
         F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
-    # Only hashes are ranked; the texts of the chosen rows are fetched afterwards.
+    # Only hashes are ranked, and only of about four times as many rows as are wanted, however
+    # common the language is.  The texts of the chosen rows are fetched afterwards.
+    share = F.pmod("copy", F.lit(SHARES)) / SHARES
+    few = known.join(F.broadcast(common), "lang").where(share * F.col("count") <= 4 * rows)
     first = Window.partitionBy("lang").orderBy("h", "copy")
-    chosen = (known.groupBy("lang", "copy").agg(F.min("h").alias("h"))
+    chosen = (few.groupBy("lang", "copy").agg(F.min("h").alias("h"))
               .withColumn("n", F.row_number().over(first)).where(F.col("n") <= rows))
     found: dict[str, dict[int, str]] = {}
     for r in (known.join(F.broadcast(chosen), ["lang", "copy", "h"])
               .select("lang", "n", "text").toLocalIterator()):
         found.setdefault(r.lang, {})[r.n] = letters(r.text)
-    common = (docs.groupBy(F.col(lang).cast("string").alias("lang")).count()
-              .orderBy(F.desc("count"), "lang"))
     return {r.lang: "\n".join(t for _, t in sorted(found[r.lang].items())).encode()
             for r in common.collect() if r.lang in found}
 
