@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docfold.functions.sizing import broadcast_if_small
 from docfold.spec import SOURCE_TABLES, TableSpec
 
 MONEY_LIMIT = 100_000_000  # NUMERIC(10,2) holds absolute values below 10**8
@@ -64,7 +65,8 @@ def check_columns(tables: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(customers: DataFrame, orders: DataFrame, products: DataFrame,
                        lines: DataFrame) -> DataFrame:
     """(rule, key) for child rows whose parent row does not exist.  A null
-    key is valid, and so is a tombstoned parent."""
+    key is valid, and so is a tombstoned parent.  Products are broadcast after a size
+    check, so the lines of a best-selling one never meet in one task."""
     o = orders.where(F.col("customer_id").isNotNull()).join(
         customers.select(F.col("id").alias("_p")), F.col("customer_id") == F.col("_p"),
         "left_anti").select(F.lit("customer_orders.customer_id").alias("rule"),
@@ -74,6 +76,6 @@ def check_foreign_keys(customers: DataFrame, orders: DataFrame, products: DataFr
         orders.select(F.col("id").alias("_p")), F.col("order_id") == F.col("_p"),
         "left_anti").select(F.lit("order_products.order_id").alias("rule"), lk.alias("key"))
     lp = lines.where(F.col("product_id").isNotNull()).join(
-        products.select(F.col("id").alias("_p")), F.col("product_id") == F.col("_p"),
+        broadcast_if_small(products.select(F.col("id").alias("_p"))), F.col("product_id") == F.col("_p"),
         "left_anti").select(F.lit("order_products.product_id").alias("rule"), lk.alias("key"))
     return o.unionByName(lo).unionByName(lp).distinct()

@@ -233,10 +233,12 @@ def merge_order_deltas(customers: DataFrame, orders: DataFrame, lines: DataFrame
 def document_sizes(customers: DataFrame, orders: DataFrame, lines: DataFrame,
                    products: DataFrame) -> DataFrame:
     """Per customer: its number of live orders and of product elements over
-    them, counted without building the documents."""
+    them, counted without building the documents.  Repeated rows count once."""
     dim = broadcast_if_small(products.select(F.col("id").alias("product_id")))
-    live = orders.where(F.col("deleted_at").isNull() & F.col("customer_id").isNotNull())
-    pairs = lines.select("order_id", "product_id").distinct().join(dim, "product_id")
+    live = orders.where(F.col("deleted_at").isNull() & F.col("customer_id").isNotNull()).select(
+        "id", "customer_id").repartition("id").distinct()
+    pairs = lines.select("order_id", "product_id").repartition("order_id").distinct().join(
+        dim, "product_id")
     per_order = pairs.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
     per_customer = (
         live.join(per_order, live.id == per_order.order_id, "left")
@@ -244,8 +246,8 @@ def document_sizes(customers: DataFrame, orders: DataFrame, lines: DataFrame,
         .agg(F.count(F.lit(1)).alias("_orders"),
              F.coalesce(F.sum("_lines"), F.lit(0)).alias("_lines"))
     )
-    out = customers.select("id").join(per_customer,
-                                      F.col("id") == F.col("customer_id"), "left")
+    out = customers.select("id").distinct().join(
+        per_customer, F.col("id") == F.col("customer_id"), "left")
     return out.select(
         F.col("id").alias("_id"),
         F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint").alias("orders"),

@@ -26,7 +26,7 @@ from docfold.sources import documents as docio
 from docfold.sources import jdbc
 from docfold.streaming import feed as streams
 from docfold.session import materialize, work_folder
-from docfold.sources.tables import Workspace, feed_raw, read_table
+from docfold.sources.tables import ShopTables, Workspace, feed_raw, read_table
 
 MARK = "2025-12-01 00:00:00"
 RUN_TS = "2026-01-01 00:00:00"
@@ -97,14 +97,14 @@ def change_counts(spark: SparkSession, folder: str) -> DataFrame:
 def affected_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Keys of the documents that changes since the mark make stale."""
     ws = _ws(spark, folder)
-    t = ws.tables
+    t = ShopTables.load_rows(spark, folder)
     return extract.affected_customers(t.customers, t.orders, t.lines, t.products,
                                       ws.replica, MARK)
 
 
 def repriced_product_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose documents embed a product changed since the mark."""
-    t = _ws(spark, folder).tables
+    t = ShopTables.load_rows(spark, folder)
     return extract.repriced_product_buyers(t.products, t.lines, t.orders, MARK)
 
 
@@ -206,7 +206,7 @@ def document_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and lines of every full-load document."""
-    t = _ws(spark, folder).tables
+    t = ShopTables.load_rows(spark, folder)
     return nest.document_sizes(t.customers, t.orders, t.lines, t.products)
 
 
@@ -393,7 +393,7 @@ def check_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows whose parent does not exist."""
-    t = _ws(spark, folder).tables
+    t = ShopTables.load_rows(spark, folder)
     return checks.check_foreign_keys(t.customers, t.orders, t.products, t.lines)
 
 
@@ -476,7 +476,7 @@ def change_pickup(spark: SparkSession, folder: str) -> DataFrame:
 def feed_affected_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer documents the change feed's messages make stale."""
     ws = _ws(spark, folder)
-    t = ws.tables
+    t = ShopTables.load_rows(spark, folder)
     return feed.feed_affected_customers(ws.feed, t.orders, t.lines, ws.replica)
 
 

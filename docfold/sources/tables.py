@@ -68,6 +68,13 @@ class ShopTables:
             lines=lines_set(read_table(spark, folder, "order_products")),
         )
 
+    @classmethod
+    def load_rows(cls, spark: SparkSession, folder: str) -> "ShopTables":
+        """The tables as stored, for reports on keys in which a repeated row makes no
+        difference.  Only the columns that a report uses are read, and no rows move."""
+        return cls(*(_typed(read_table(spark, folder, t.name), t.columns)
+                     for t in (spec.CUSTOMERS, spec.ORDERS, spec.PRODUCTS, spec.LINES)))
+
     def replace(self, **changes: DataFrame) -> "ShopTables":
         values = {k: getattr(self, k) for k in ("customers", "orders", "products", "lines")}
         values.update(changes)
