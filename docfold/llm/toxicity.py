@@ -40,18 +40,22 @@ INSULTS = {
     "fr": "abruti connard conne crétin débile idiot idiote imbécile minable ordure raclure salaud stupide",
     "es": "asqueroso basura cabrón escoria estúpida estúpido idiota imbécil inútil pendejo perdedor tonto",
 }
-_ANY = "|".join(sorted({w for found in INSULTS.values() for w in found.split()}))
-# Fixed voters, held against the text in lower case.
-PATTERNS = [re.compile(p) for p in (
-    *(rf"\b(?:{found.replace(' ', '|')})s?\b" for found in INSULTS.values()),
-    r"\b(?:kill|hurt|beat|destroy) (?:you|yourself|them all)\b|\bgo die\b|\bhope you die\b",
-    r"\b(?:shut up|get lost|go to hell|screw you|halt die klappe|ferme-la|ta gueule|cállate)\b",
-    rf"\b(?:you|you're|du|ihr|tu|vous|tú|eres)\b(?: \w+){{0,3}} (?:{_ANY})s?\b",
+_INSULTS = [{w + end for w in found.split() for end in ("", "s")} for found in INSULTS.values()]
+_ANY = set().union(*_INSULTS)
+# Phrases, each with words of which a text must hold one for it to be looked for.
+PHRASES = [(set(words.split()), re.compile(p)) for words, p in (
+    ("kill hurt beat destroy die",
+     r"\b(?:kill|hurt|beat|destroy) (?:you|yourself|them all)\b|\bgo die\b|\bhope you die\b"),
+    ("shut lost hell screw klappe ferme gueule cállate",
+     r"\b(?:shut up|get lost|go to hell|screw you|halt die klappe|ferme-la|ta gueule|cállate)\b"),
+    (" ".join(_ANY),
+     rf"\b(?:you|you're|du|ihr|tu|vous|tú|eres)\b(?: \w+){{0,3}} (?:{'|'.join(sorted(_ANY))})\b"),
 )]
+FIXED = len(_INSULTS) + len(PHRASES)
 # Voters for whole words and for the beginnings of each length.
 WORD_VOTERS, STEM_VOTERS = 4, 2
 LEXICONS = WORD_VOTERS + STEM_VOTERS * len(STEMS)
-VOTERS = LEXICONS + len(PATTERNS)
+VOTERS = LEXICONS + FIXED
 
 
 def entries_of(text: str | None) -> set[str]:
@@ -61,9 +65,12 @@ def entries_of(text: str | None) -> set[str]:
 
 
 def matching_patterns(text: str | None) -> list[int]:
-    """Numbers of the fixed voters that fire."""
+    """Numbers of the fixed voters that fire: those of insults, then those of phrases."""
     text = (text or "").lower()
-    return [k for k, p in enumerate(PATTERNS) if p.search(text)]
+    found = set(WORD.findall(text))
+    fire = [not found.isdisjoint(own) for own in _INSULTS]
+    fire += [not found.isdisjoint(some) and p.search(text) is not None for some, p in PHRASES]
+    return [k for k, f in enumerate(fire) if f]
 
 
 def mine_entries(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
@@ -219,7 +226,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
     train = (hits.select("held", "pattern", F.xxhash64("doc").alias("h"))
              .orderBy("h", "pattern").limit(TRAIN_ROWS).toPandas())
     weights, bias = fit_linear([np.asarray(h, np.int64) for h in train["held"]],
-                               model.posterior(votes(train["pattern"])), len(entries) + len(PATTERNS))
+                               model.posterior(votes(train["pattern"])), len(entries) + FIXED)
 
     @F.pandas_udf("double")
     def judge(held: pd.Series) -> pd.Series:
