@@ -3,7 +3,7 @@
 Two fixed rules reject a document outright: too few words, or too many words in
 passages that the text repeats.  For the rest, random splits on the statistics
 isolate unusual documents after few steps.  The forest grows on labelled good
-documents, and the path length below which a document goes is read off the
+documents, and the path length below which a document goes is read off all
 labelled rows: as many bad documents as possible, while hardly any good one is
 lost.
 """
@@ -17,16 +17,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfold.llm.texts import SPACES, labelled_sample, text_udf, words
+from docfold.llm.texts import SPACES, text_udf, words
+from docfold.session import stored
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 WINDOW = 5
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Labelled documents that the forest and its threshold are fitted on, at most.
-SAMPLE_ROWS = 20_000
+# An isolation tree is grown on a few rows drawn from all usual ones; with more, unusual
+# rows would hide among them.
 TREES, TREE_ROWS, MOST_DEPTH = 100, 256, 16
+# Decimals to which path lengths are told apart when the threshold is chosen.
+DECIMALS = 5
 # How many bad documents, as a share of all bad ones, weigh as much as losing the
 # same share of the good ones.
 GOOD_WEIGHT = 20
@@ -128,24 +131,10 @@ class IsolationForest:
 
 
 class QualityModel:
-    """An isolation forest with the path length below which documents go."""
-
-    def __init__(self, counts: np.ndarray, good: np.ndarray) -> None:
-        rows = rates(counts)
-        passed = ~base_failed(counts)
-        self.forest, self.least = None, 0.0
-        if (passed & good).sum() < 2:
-            return
-        self.forest = IsolationForest(rows[passed & good],
-                                      (rows[passed].min(axis=0), rows[passed].max(axis=0)))
-        depth = self.forest.depth(rows)
-        kept, lost = np.sort(depth[passed & good]), np.sort(depth[passed & ~good])
-        if not len(lost):
-            return
-        limits = np.concatenate([[0.0], (np.unique(depth)[1:] + np.unique(depth)[:-1]) / 2])
-        cost = (GOOD_WEIGHT * np.searchsorted(kept, limits) / len(kept)
-                - np.searchsorted(lost, limits) / len(lost))
-        self.least = float(limits[cost.argmin()])
+    """An isolation forest, if there is one, with the path length below which documents go."""
+
+    def __init__(self, forest: IsolationForest | None = None, least: float = 0.0) -> None:
+        self.forest, self.least = forest, least
 
     def judge(self, texts: list[str | None]) -> pd.DataFrame:
         counts = np.array([count_rules(t) for t in texts], np.int64).reshape(-1, 9)
@@ -156,17 +145,54 @@ class QualityModel:
         return out
 
 
+def least_path_length(found: pd.DataFrame) -> float:
+    """The path length that parts good from bad documents at the least cost.  ``found`` has
+    a row for every ``path_length`` of labelled documents: how many ``good`` and ``bad``
+    ones that pass the fixed rules have it."""
+    found = found.sort_values("path_length")
+    good, bad = found["good"].to_numpy(), found["bad"].to_numpy()
+    if not good.sum() or not bad.sum():
+        return 0.0
+    at = found["path_length"].to_numpy()
+    limits = np.concatenate([[0.0], (at[1:] + at[:-1]) / 2])
+    below = [np.concatenate([[0], np.cumsum(n)[:-1]]) / n.sum() for n in (good, bad)]
+    return float(limits[(GOOD_WEIGHT * below[0] - below[1]).argmin()])
+
+
 def fit_quality_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                      label: str = "quality", rows: int = SAMPLE_ROWS) -> QualityModel:
-    """The model from at most ``rows`` documents with ``label`` 1 (good) or 0 (bad).
-    Only their counts come to the driver.  Without labelled good documents the
-    model applies the fixed rules alone."""
-    count = text_udf("counts array<long>", lambda: lambda texts: pd.DataFrame(
-        {"counts": [count_rules(t) for t in texts]}))
-    found = (labelled_sample(docs, labels, label, rows, key, text)
-             .select(count(F.col("text"))["counts"].alias("c"), "label").collect())
-    return QualityModel(np.array([r.c for r in found], np.int64).reshape(-1, 9),
-                        np.array([r.label == 1 for r in found], bool))
+                      label: str = "quality") -> QualityModel:
+    """The model from all documents with ``label`` 1 (good) or another value (bad).
+
+    The range of the statistics and the threshold come from every labelled document; each
+    tree has its own draw from all good ones.  What comes to the driver does not grow with
+    the table: the rows of the trees, and a count for each path length.  Without labelled
+    good documents the model applies the fixed rules alone."""
+    def count(texts: list[str | None]) -> pd.DataFrame:
+        counts = np.array([count_rules(t) for t in texts], np.int64).reshape(-1, 9)
+        return pd.DataFrame({"passed": ~base_failed(counts), "rates": list(rates(counts))})
+
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("k"), (F.col(label) == 1).alias("good"))
+    counted = docs.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("k"), text_udf("passed boolean, rates array<double>", lambda: count)(F.col(text)).alias("r"))
+    passed = stored(counted.join(known, "k").where("r.passed").select("k", "good", "r.rates"), "labelled-rates")
+
+    usual = (passed.where("good").orderBy(F.xxhash64("k"), "k").limit(TREES * TREE_ROWS)
+             .orderBy("k").select("rates").collect())
+    if len(usual) < 2:
+        return QualityModel()
+    width = len(usual[0].rates)
+    ends = passed.select(*[f(F.col("rates")[i]) for f in (F.min, F.max) for i in range(width)]).first()
+    forest = IsolationForest(np.array([r.rates for r in usual]),
+                             (np.array(ends[:width]), np.array(ends[width:])))
+
+    @F.pandas_udf("double")
+    def path_length(rows: pd.Series) -> pd.Series:
+        return pd.Series(forest.depth(np.stack(rows.to_list())) if len(rows) else [], dtype=float)
+
+    found = (passed.select("good", F.round(path_length("rates"), DECIMALS).alias("path_length"))
+             .groupBy("path_length").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
+    return QualityModel(forest, least_path_length(found.toPandas()))
 
 
 def judge_quality(model: QualityModel):

@@ -102,6 +102,22 @@ def test_rules_and_scores_tell_junk_from_prose(spark):
     assert all(0 <= s <= 1 for s in got.values()) and len(got) == docs.count()
 
 
+def test_every_labelled_document_counts_for_the_threshold(spark):
+    # Made up: many plain texts, and one kind of junk that only a few late rows have.
+    draw = random.Random(9)
+    plain = [f"{sentence(draw, 12).capitalize()}." for _ in range(50)]
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.when(
+        F.xxhash64("id") < F.lit(2 ** 63 - 2 ** 59), F.element_at(
+            F.array(*map(F.lit, plain)), (F.col("id") % 50 + 1).cast("int"))).otherwise(
+        F.lit(" ".join(f"w{k}#" for k in range(30)))).alias("text"))
+    labels = docs.select("doc_id", (~F.col("text").contains("#")).cast("int").alias("quality"))
+    # In the order of their hashes, the first 20,000 rows hold no bad document.
+    judge = quality_rules.judge_quality(quality_rules.fit_quality_rules(docs, labels))
+    kept = docs.join(labels, "doc_id").select("quality", judge(F.col("text"))["kept"].alias("kept"))
+    got = {(r.quality, r.kept): r["count"] for r in kept.groupBy("quality", "kept").count().collect()}
+    assert set(got) == {(0, False), (1, True)} and got[0, False] < 1000
+
+
 def test_models_without_labels_or_rows(spark):
     docs, none = table(spark, [None, "a few words"]), labelled(spark, 0, 0, "quality").limit(0)
     judge = quality_rules.judge_quality(quality_rules.fit_quality_rules(docs, none))
