@@ -122,9 +122,11 @@ def replica_missing_orders(replica: DataFrame, orders: DataFrame, mark: Mark) ->
 
 def compare_versions(first: DataFrame, second: DataFrame) -> DataFrame:
     """Counts of 'same', 'changed', 'added' and 'removed' documents between
-    two stored replica versions, comparing every field."""
-    a = first.select("_id", F.struct(*STORED_FIELDS).alias("a"))
-    b = second.select("_id", F.struct(*STORED_FIELDS).alias("b"))
+    two stored replica versions, comparing every field.  Only a digest of each
+    document moves, not its orders."""
+    digest = F.sha2(F.to_json(F.struct(*STORED_FIELDS), {"ignoreNullFields": "false"}), 256)
+    a = first.select("_id", digest.alias("a"))
+    b = second.select("_id", digest.alias("b"))
     j = a.join(b, "_id", "full")
     status = (
         F.when(F.col("a").isNull(), "added").when(F.col("b").isNull(), "removed")
