@@ -7,9 +7,10 @@ Linked lines form components, and of each component only the first line stays.
 
 Thousands of alike lines may share a band.  Such a band is split further by the other
 hashes of the signatures: its lines are sorted by a sketch of them, in another order for
-every band, and each is held against those next to it.  So the work grows with the
-number of lines, not with the square of a group, and each line still meets the ones most
-like it, through which the others of its component are reached.
+every band, and each is held against those next to it.  Each line so meets the ones most
+like it, through which most others of its component are reached.  What is then still apart
+within a band is compared in full, component against component, so the order decides only
+how much work is left, not which lines are linked.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ SIMILARITY = 0.8
 # Hashes of a signature, one bit of each in a sketch, and bands of six of them.  Lines of
 # similarity 0.8 share a band with a chance of 0.99.
 HASHES, BANDS, ROWS = 64, 18, 6
-# Lines on either side in a band that a line is held against.
+# Lines on either side in a band that a line is held against at first.
 NEAR = 3
 # Most bits in which the sketches of similar lines differ: at a similarity of 0.8 each of the 64
 # differs with a chance of 0.1, and more than 16 do once in 7,000 pairs.
@@ -115,7 +116,9 @@ def _banded(docs: DataFrame, text: str, width: int, least: int) -> DataFrame:
 
 
 def _neighbours(rows: DataFrame) -> DataFrame:
-    """(a, b) of ids that stand close to each other in a band and have similar sketches."""
+    """Pairs and members of bands, told apart by ``sketch``.  Without one, (a, b) are ids that
+    stand close to each other in a band and have similar sketches.  With one, a is a band and b
+    the id of a line in it that was not held against all others there."""
     by = F.pmod(F.col("band"), F.lit(63)).cast("int") + 1
     turned = F.expr("shiftleft(sketch, s) | shiftrightunsigned(sketch, 64 - s)")
     ordered = (rows.withColumn("s", by).withColumn("s", turned).repartition("band")
@@ -137,10 +140,33 @@ def _neighbours(rows: DataFrame) -> DataFrame:
                 close = (x[0] == y[0]) & (differing <= SKETCH_BITS)
                 a, b = x[1, close], y[1, close]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-            tail = now[:, -NEAR:]
-
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.nulls(len(a), pa.int64())],
+                    names=["a", "b", "sketch"])
+            x, y = now[:, :-NEAR - 1], now[:, NEAR + 1:]
+            apart = x[0] == y[0]
+            far = np.unique(np.concatenate([x[:, apart], y[:, apart]], axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in far], names=["a", "b", "sketch"])
+            tail = now[:, -NEAR - 1:]
+
+    return ordered.mapInArrow(run, "a long, b long, sketch long").distinct()
+
+
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(a, b) of all ids that share a band and have similar sketches, but are of different
+    components.  Those outside a band's largest component are held against the whole band, so
+    no pair within that one is ever made."""
+    members = members.select(F.col("a").alias("band"), F.col("b").alias("id"), "sketch")
+    placed = members.join(groups, F.col("id") == F.col("node"), "left").select(
+        "band", "id", "sketch", F.coalesce("component", "id").alias("of"))
+    largest = (placed.groupBy("band", "of").count().groupBy("band")
+               .agg(F.max(F.struct("count", "of"))["of"].alias("main"), F.count("*").alias("parts"))
+               .where("parts > 1").drop("parts"))
+    placed = stored(placed.join(largest, "band"), "open-bands")
+    x, y = placed.where("of != main").alias("x"), placed.alias("y")
+    return (x.join(y, "band")
+            .where("x.of != y.of AND (y.of = y.main OR x.id < y.id)")
+            .where(F.expr(f"bit_count(x.sketch ^ y.sketch) <= {SKETCH_BITS}"))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def _links(pairs: DataFrame, docs: DataFrame, text: str, similarity: float, width: int,
@@ -177,9 +203,14 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     document, its number from 0, and the hash that names its group.  Lines of under
     ``least_chars`` characters are left out."""
     docs = docs.where(F.col(key).isNotNull()).select(key, text)
-    pairs = stored(_neighbours(_banded(docs, text, width, least_chars)), "line-pairs")
+    found = stored(_neighbours(_banded(docs, text, width, least_chars)), "line-pairs")
+    pairs, members = found.where("sketch IS NULL").select("a", "b"), found.where("sketch IS NOT NULL")
     links = _links(pairs, docs, text, similarity, width, least_chars)
     groups = stored(components(links), "line-components")
+    rest = stored(_still_apart(members, groups), "line-pairs").join(pairs, ["a", "b"], "left_anti")
+    if not rest.isEmpty():
+        more = _links(rest, docs, text, similarity, width, least_chars)
+        groups = stored(components(links.unionByName(more)), "line-components")
 
     lines = (docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
              .where(F.length("line") >= least_chars).select("doc", "at", F.xxhash64("line").alias("id")))

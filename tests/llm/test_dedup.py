@@ -124,3 +124,24 @@ def test_lines_with_one_changed_word_are_linked(spark):
     got = {r.doc: r.component for r in line_dedup.similar_lines(table(spark, lines)).collect()}
     assert sum(k in got and got[k] == got.get(k + 1) for k in range(0, 80, 2)) >= 39
     assert len(set(got.values())) >= 39
+
+
+def test_crowded_bands_lose_no_link(spark, monkeypatch):
+    draw = random.Random(9)
+    base = sentence(draw, 40).split()
+    lines = []
+    for _ in range(150):
+        words = list(base)
+        for k in draw.sample(range(40), 3):
+            words[k] = sentence(draw, 1)
+        lines.append(" ".join(words))
+    docs = table(spark, lines)
+
+    def groups(near):
+        monkeypatch.setattr(line_dedup, "NEAR", near)
+        return {r.doc: r.component for r in line_dedup.similar_lines(docs).collect()}
+
+    # Held against 150 lines on either side, every line of a band meets every other.
+    everything = groups(150)
+    assert len(everything) > 20
+    assert groups(1) == everything
