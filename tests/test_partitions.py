@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from docfold.functions.sizing import estimated_bytes
 from docfold.operators import nest
+from docfold.plans.store import ReplicaStore
+from docfold.plans.sync import RunResult
 from docfold.sources import tables
+from docfold.spec import REPLICA_COLUMNS
 from shop_rows import RUN, raw_frames
 
 
@@ -36,3 +39,20 @@ def test_orders_are_dealt_to_their_owners_over_as_many_partitions(spark, scratch
     t = tables.ShopTables.load(spark, scratch)
     docs = nest.snapshot_documents(t.customers, t.orders, t.lines, t.products, RUN)
     assert docs.rdd.getNumPartitions() == 6 and docs.count() == 7
+
+
+def test_several_tasks_write_a_large_bucket(spark, scratch):
+    ids = spark.range(0, 20_000, numPartitions=8)
+    docs = ids.selectExpr("id AS _id", "id", "sha2(string(id), 256) AS name",
+                          *[f"CAST(NULL AS {kind}) AS {name}" for name, kind in REPLICA_COLUMNS[3:]])
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "100KB")
+    try:
+        store = ReplicaStore(spark, scratch, buckets=1)
+        version = store.write_version(RunResult(docs, docs.limit(0)), RUN)
+    finally:
+        spark.conf.set(size, usual)
+    written = spark.read.parquet(*version.folders)
+    assert len(version.folders) == 1 and len(written.inputFiles()) > 1
+    assert written.count() == 20_000
