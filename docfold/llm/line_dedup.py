@@ -11,6 +11,9 @@ every band, and each is held against those next to it.  Each line so meets the o
 like it, through which most others of its component are reached.  What is then still apart
 within a band is compared in full, component against component, so the order decides only
 how much work is left, not which lines are linked.
+
+Before the texts of two lines are compared, their outlines are: a few bits per line that show
+at least how many shingles the two do not share.  Only pairs that cannot be similar fall away.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.functions.sizing import broadcast_if_small
@@ -39,9 +42,10 @@ SIMILARITY = 0.8
 HASHES, BANDS, ROWS = 64, 18, 6
 # Lines on either side in a band that a line is held against at first.
 NEAR = 3
-# Most bits in which the sketches of similar lines differ: at a similarity of 0.8 each of the 64
-# differs with a chance of 0.1, and more than 16 do once in 7,000 pairs.
-SKETCH_BITS = 16
+# Numbers of 64 bits in an outline.
+OUTLINE = [f"bits{k}" for k in range(16)]
+# Pairs whose texts one task compares.
+TASK_PAIRS = 10_000
 # Characters worked on at once.
 CHUNK = 1 << 16
 
@@ -58,10 +62,9 @@ def _scrambled(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint32(16))
 
 
-def signatures(lines: list[str], width: int = WIDTH) -> np.ndarray:
-    """(lines, hashes): for each hash function its least value over the shingles of each
-    line, which is at least ``width`` characters long."""
-    out = np.empty((len(lines), HASHES), np.uint32)
+def _shingles(lines: list[str], width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The shingles of some ``lines`` after the other, as hashes: which lines, the hashes, and
+    where those of each line start.  A line is at least ``width`` characters long."""
     sizes = np.array([len(x) for x in lines])
     ends = np.cumsum(sizes)
     first = 0
@@ -78,14 +81,36 @@ def signatures(lines: list[str], width: int = WIDTH) -> np.ndarray:
         starts = np.cumsum(sizes[first:last]) - sizes[first:last]
         for k in range(1, width):
             own[starts[1:] - k] = False
-        shingles = _scrambled(mixed[own])
-        starts -= np.arange(last - first) * (width - 1)
-        for k, factor in enumerate(_FACTORS):
-            out[first:last, k] = np.minimum.reduceat(shingles * factor, starts)
+        yield slice(first, last), _scrambled(mixed[own]), starts - np.arange(last - first) * (width - 1)
         first = last
+
+
+def signatures(lines: list[str], width: int = WIDTH) -> np.ndarray:
+    """(lines, hashes): for each hash function its least value over the shingles of each
+    line, which is at least ``width`` characters long."""
+    out = np.empty((len(lines), HASHES), np.uint32)
+    for part, shingles, starts in _shingles(lines, width):
+        for k, factor in enumerate(_FACTORS):
+            out[part, k] = np.minimum.reduceat(shingles * factor, starts)
     return out
 
 
+def outlines(lines: list[str], width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """The number of shingles of each line, repeats included, and its outline: every different
+    shingle turns over one bit.  A shingle that two lines share turns over the same bit in both,
+    so their outlines differ in no more bits than there are shingles in only one of them."""
+    sizes, bits = np.empty(len(lines), np.int32), np.empty((len(lines), len(OUTLINE)), np.int64)
+    width_bits = 64 * len(OUTLINE)
+    for part, shingles, starts in _shingles(lines, width):
+        sizes[part] = np.diff(starts, append=len(shingles))
+        owner = np.repeat(np.arange(len(starts), dtype=np.uint64), sizes[part])
+        different = np.unique(owner << np.uint64(32) | shingles).view(np.int64)
+        turned = np.bincount((different >> 32) * width_bits + different % width_bits,
+                             minlength=len(starts) * width_bits) % 2
+        bits[part] = np.packbits(turned.reshape(-1, width_bits).astype(bool), axis=1).view(np.int64)
+    return sizes, bits
+
+
 def _keys(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(bands, lines) keys of the bands, and the sketch of each line."""
     keys = np.stack([(found[:, pick].astype(np.uint64) * mix).sum(axis=1, dtype=np.uint64)
@@ -116,13 +141,17 @@ def _banded(docs: DataFrame, text: str, width: int, least: int) -> DataFrame:
 
 
 def _neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs and members of bands, told apart by ``sketch``.  Without one, (a, b) are ids that
-    stand close to each other in a band and have similar sketches.  With one, a is a band and b
-    the id of a line in it that was not held against all others there."""
+    """Pairs and members of bands, told apart by ``member``.  If false, (a, b) are ids that
+    stand close to each other in a band.  If true, a is a band and b the id of a line in it
+    that was not held against all others there."""
     by = F.pmod(F.col("band"), F.lit(63)).cast("int") + 1
     turned = F.expr("shiftleft(sketch, s) | shiftrightunsigned(sketch, 64 - s)")
     ordered = (rows.withColumn("s", by).withColumn("s", turned).repartition("band")
-               .sortWithinPartitions("band", "s", "id").drop("s"))
+               .sortWithinPartitions("band", "s", "id").select("band", "id"))
+
+    def table(a: np.ndarray, b: np.ndarray, member: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), member))],
+                                          names=["a", "b", "member"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -131,53 +160,69 @@ def _neighbours(rows: DataFrame) -> DataFrame:
             # An id repeats where its line comes in several batches of documents.
             now = now if tail is None else np.concatenate([tail, now], axis=1)
             new = np.ones(now.shape[1], bool)
-            new[1:] = (now[:2, 1:] != now[:2, :-1]).any(axis=0)
+            new[1:] = (now[:, 1:] != now[:, :-1]).any(axis=0)
             now = now[:, new]
             for step in range(1, NEAR + 1):
                 x, y = now[:, :-step], now[:, step:]
-                # Bits of a negative number are counted without its sign.
-                differing = np.bitwise_count((x[2] ^ y[2]).view(np.uint64))
-                close = (x[0] == y[0]) & (differing <= SKETCH_BITS)
-                a, b = x[1, close], y[1, close]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.nulls(len(a), pa.int64())],
-                    names=["a", "b", "sketch"])
+                a, b = x[1, x[0] == y[0]], y[1, x[0] == y[0]]
+                yield table(np.minimum(a, b), np.maximum(a, b), False)
             x, y = now[:, :-NEAR - 1], now[:, NEAR + 1:]
             apart = x[0] == y[0]
-            far = np.unique(np.concatenate([x[:, apart], y[:, apart]], axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in far], names=["a", "b", "sketch"])
+            yield table(*np.unique(np.concatenate([x[:, apart], y[:, apart]], axis=1), axis=1), True)
             tail = now[:, -NEAR - 1:]
 
-    return ordered.mapInArrow(run, "a long, b long, sketch long").distinct()
+    return ordered.mapInArrow(run, "a long, b long, member boolean").distinct()
 
 
-def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b) of all ids that share a band and have similar sketches, but are of different
+def _candidate_lines(pairs: DataFrame, docs: DataFrame, text: str, width: int, least: int) -> DataFrame:
+    """(id, line, size, and the outline) of every line in ``pairs``."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-lines")
+    lines = (docs.select(F.explode(F.split(text, "\n")).alias("line")).where(F.length("line") >= least)
+             .withColumn("id", F.xxhash64("line")).join(broadcast_if_small(wanted), "id")
+             .dropDuplicates(["id"]))
+    share_code()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, bits = outlines([x.lower().ljust(width) for x in batch.column(1).to_pylist()], width)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes), *map(pa.array, bits.T.copy())],
+                                             names=["id", "line", "size", *OUTLINE])
+
+    kinds = ", ".join(f"{c} long" for c in OUTLINE)
+    return stored(lines.select("id", "line").mapInArrow(run, f"id long, line string, size int, {kinds}"),
+                  "candidate-texts")
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """Whether the outlines of the rows ``x`` and ``y`` allow this similarity: of all their
+    shingles, counted per line, at most (1 - s) / (1 + s) are then in only one of them."""
+    differing = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in OUTLINE)
+    share = F.lit((1 - similarity) / (1 + similarity))
+    return F.expr(differing) <= (F.col("x.size") + F.col("y.size")) * share + F.lit(1e-6)
+
+
+def _still_apart(members: DataFrame, groups: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """(a, b) of all ids that share a band and may be similar, but are of different
     components.  Those outside a band's largest component are held against the whole band, so
     no pair within that one is ever made."""
-    members = members.select(F.col("a").alias("band"), F.col("b").alias("id"), "sketch")
+    members = members.select(F.col("a").alias("band"), F.col("b").alias("id"))
     placed = members.join(groups, F.col("id") == F.col("node"), "left").select(
-        "band", "id", "sketch", F.coalesce("component", "id").alias("of"))
+        "band", "id", F.coalesce("component", "id").alias("of"))
     largest = (placed.groupBy("band", "of").count().groupBy("band")
                .agg(F.max(F.struct("count", "of"))["of"].alias("main"), F.count("*").alias("parts"))
                .where("parts > 1").drop("parts"))
-    placed = stored(placed.join(largest, "band"), "open-bands")
+    placed = stored(placed.join(largest, "band").join(lines.drop("line"), "id"), "open-bands")
     x, y = placed.where("of != main").alias("x"), placed.alias("y")
-    return (x.join(y, "band")
-            .where("x.of != y.of AND (y.of = y.main OR x.id < y.id)")
-            .where(F.expr(f"bit_count(x.sketch ^ y.sketch) <= {SKETCH_BITS}"))
+    return (x.join(y, (F.col("x.band") == F.col("y.band")) & _may_be_similar(similarity)
+                   & F.expr("x.of != y.of AND (y.of = y.main OR x.id < y.id)"))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
-def _links(pairs: DataFrame, docs: DataFrame, text: str, similarity: float, width: int,
-           least: int) -> DataFrame:
+def _links(pairs: DataFrame, lines: DataFrame, similarity: float, width: int) -> DataFrame:
     """Those ``pairs`` whose lines are similar enough, by all their shingles."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-lines")
-    lines = (docs.select(F.explode(F.split(text, "\n")).alias("line")).where(F.length("line") >= least)
-             .withColumn("id", F.xxhash64("line")).join(broadcast_if_small(wanted), "id")
-             .dropDuplicates(["id"]))
-    lines = stored(lines.select("id", "line"), "candidate-texts")
-    both = (pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
+    # Pairs are small, but comparing their texts takes long: their number decides on the tasks.
+    dealt = pairs.repartition(pairs.count() // TASK_PAIRS + 1, "a").sortWithinPartitions("a")
+    both = (dealt.join(lines.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
             .join(lines.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
 
     def start() -> Callable[..., list[tuple[int, int]]]:
@@ -204,12 +249,19 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     ``least_chars`` characters are left out."""
     docs = docs.where(F.col(key).isNotNull()).select(key, text)
     found = stored(_neighbours(_banded(docs, text, width, least_chars)), "line-pairs")
-    pairs, members = found.where("sketch IS NULL").select("a", "b"), found.where("sketch IS NOT NULL")
-    links = _links(pairs, docs, text, similarity, width, least_chars)
+    # The members of a band are all in its pairs, too.
+    pairs, members = found.where("NOT member").select("a", "b"), found.where("member")
+    texts = _candidate_lines(pairs, docs, text, width, least_chars)
+    shapes = texts.drop("line")
+    near = (pairs.join(shapes.alias("x"), F.col("a") == F.col("x.id"))
+            .join(shapes.alias("y"), (F.col("b") == F.col("y.id")) & _may_be_similar(similarity))
+            .select("a", "b"))
+    links = _links(stored(near, "near-pairs"), texts, similarity, width)
     groups = stored(components(links), "line-components")
-    rest = stored(_still_apart(members, groups), "line-pairs").join(pairs, ["a", "b"], "left_anti")
+    rest = stored(_still_apart(members, groups, texts, similarity)
+                  .join(pairs, ["a", "b"], "left_anti"), "line-pairs")
     if not rest.isEmpty():
-        more = _links(rest, docs, text, similarity, width, least_chars)
+        more = _links(rest, texts, similarity, width)
         groups = stored(components(links.unionByName(more)), "line-components")
 
     lines = (docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))

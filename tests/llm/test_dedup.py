@@ -145,3 +145,27 @@ def test_crowded_bands_lose_no_link(spark, monkeypatch):
     everything = groups(150)
     assert len(everything) > 20
     assert groups(1) == everything
+
+
+def test_all_similar_lines_of_a_band_are_linked(spark):
+    draw = random.Random(10)
+    lines = []
+    for _ in range(60):
+        words = sentence(draw, 25).split()
+        lines.append(" ".join(words))
+        for k in draw.sample(range(25), 3):
+            words[k] = sentence(draw, 1)
+        lines.append(" ".join(words))
+    sets = [{x[k:k + 5] for k in range(len(x) - 4)} for x in map(str.lower, lines)]
+    bands = line_dedup._keys(line_dedup.signatures([x.lower() for x in lines]))[0]
+    sizes, bits = line_dedup.outlines([x.lower() for x in lines])
+    assert all(len(x) <= n for x, n in zip(sets, sizes))
+    assert all(np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).sum() <= len(sets[a] ^ sets[b])
+               for a, b in combinations(range(len(lines)), 2))
+
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2)
+             if len(sets[a] & sets[b]) >= 0.5 * len(sets[a] | sets[b]) and (bands[:, a] == bands[:, b]).any()]
+    got = {r.doc: r.component for r in
+           line_dedup.similar_lines(table(spark, lines), similarity=0.5).collect()}
+    assert len(links) > 20
+    assert all(a in got and got[a] == got.get(b) for a, b in links)
